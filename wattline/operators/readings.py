@@ -13,9 +13,13 @@ READING_COLUMNS = ("topic", "kafka_partition", "kafka_offset", "event_time", "me
                    "city", "consumption_kwh", "lat", "lon", "corrupt")
 
 
+def _ids(records: DataFrame) -> list[str]:
+    return [c for c in RECORD_ID if c in records.columns]
+
+
 def decode_payloads(records: DataFrame) -> DataFrame:
     """Each record's value as UTF-8 text (invalid bytes become U+FFFD), with its position."""
-    return records.select(*RECORD_ID, decode_utf8(F.col("value")).alias("payload"))
+    return records.select(*_ids(records), decode_utf8(F.col("value")).alias("payload"))
 
 
 def parse_payloads(records: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
@@ -31,14 +35,15 @@ def parse_payloads(records: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     # The parsed struct is produced by a one-element generator: predicates on
     # the parsed fields then stay above it instead of being pushed below the
     # projection, which would inline (and re-run) the JSON parse per predicate.
+    ids = _ids(records)
     parsed = records.select(
-        *RECORD_ID, *keep,
+        *ids, *keep,
         F.col("value").isNull().alias("_null_value"),
         F.explode(F.array(parse_json_reading(decode_utf8(F.col("value"))))).alias("_r"),
     )
     r = F.col("_r")
     return parsed.select(
-        *RECORD_ID, *keep,
+        *ids, *keep,
         event_time(r["timestamp"]).alias("event_time"),
         r["meter_id"].alias("meter_id"),
         r["city"].alias("city"),
