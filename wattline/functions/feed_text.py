@@ -46,12 +46,21 @@ def feed_time(text: Column) -> Column:
     return F.when(text.rlike(TIME_PATTERN), F.try_to_timestamp(text, F.lit(TIME_FORMAT)))
 
 
+def two_decimals(value: Column) -> Column:
+    """The number rounded to two decimals as text, without digit grouping.
+
+    ``format_number`` rounds the exact binary value (2.675 is stored below the
+    half and shows as ``2.67``), as the dashboard's number formatting does;
+    ``format_string('%.2f')`` would round the shortest decimal text instead.
+    """
+    return F.regexp_replace(F.format_number(value, 2), ",", "")
+
+
 def kwh_label(value: Column) -> Column:
     """Two decimals followed by `` kWh``, as the dashboard shows an average."""
-    return F.format_string("%.2f kWh", value)
+    return F.concat(two_decimals(value), F.lit(" kWh"))
 
 
 def alert_text(city: Column, consumption: Column) -> Column:
     """The dashboard's alert text for one feed value."""
-    return F.concat(F.lit("Alerta: "), city, F.lit(" - Consumo: "),
-                    F.format_string("%.2f", consumption), F.lit(" kWh"))
+    return F.concat(F.lit("Alerta: "), city, F.lit(" - Consumo: "), two_decimals(consumption), F.lit(" kWh"))
