@@ -65,3 +65,27 @@ def diff(a: list[tuple], b: list[tuple], limit: int = 5) -> str:
     only_a = list((ca - cb).elements())[:limit]
     only_b = list((cb - ca).elements())[:limit]
     return f"{len(a)} vs {len(b)} rows; only left: {only_a}; only right: {only_b}"
+
+
+def _close(x, y, rel: float) -> bool:
+    if isinstance(x, float) and isinstance(y, float):
+        return math.isclose(x, y, rel_tol=rel, abs_tol=1e-12)
+    if isinstance(x, tuple) and isinstance(y, tuple):
+        return len(x) == len(y) and all(_close(a, b, rel) for a, b in zip(x, y))
+    return x == y
+
+
+def same_rows(a: list[tuple], b: list[tuple], rel: float = 1e-9) -> bool:
+    """Multiset equality with floats compared within a relative tolerance."""
+    if len(a) != len(b):
+        return False
+    return all(_close(x, y, rel) for x, y in zip(fa_sorted(a), fa_sorted(b)))
+
+
+def fa_sorted(rows: list[tuple]) -> list[tuple]:
+    """Rows normalized at full precision, ordered by a coarse (5-digit) key."""
+    coarse = [tuple(_norm(v, 5) for v in r) for r in rows]
+    fine = [tuple(_norm(v, 17) for v in r) for r in rows]
+    order = sorted(range(len(rows)), key=lambda i: (tuple((x is None, str(x)) for x in coarse[i]),
+                                                    tuple((x is None, str(x)) for x in fine[i])))
+    return [fine[i] for i in order]
