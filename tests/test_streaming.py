@@ -66,10 +66,21 @@ def test_archive_batches_are_written_once(spark):
     assert [tuple(r) for r in read_archive(spark, base).collect()] == [(1, "x", 3)]
 
 
+def _line_fields(row):
+    """A feed line with its three numbers read back, so means compare within a tolerance."""
+    ws, city, value = row
+    if value is None:
+        return (ws, city, None)
+    parts = value.split(", ")
+    return (ws, city, tuple(parts[:-3]) + tuple(float(x) for x in parts[-3:]))
+
+
 def test_monitor_lines_match_batch_spikes(spark, sf001):
     stream = S.meter_monitor_stream(spark, sf001)
     batch = RP.feed_lines(spark, sf001)
-    assert rows_of(spark_rows(stream, ["window_start", "city", "value"])) == rows_of(spark_rows(batch))
+    a = [_line_fields(r) for r in spark_rows(stream, ["window_start", "city", "value"])]
+    b = [_line_fields(r) for r in spark_rows(batch)]
+    assert same_rows(a, b), diff(rows_of(a), rows_of(b))
     assert {r[0] for r in stream.select("batch_id").distinct().collect()} == {0}
 
 
@@ -109,7 +120,9 @@ def test_restart_equals_uninterrupted_run(spark, sf001):
     finally:
         query.stop()
     straight = read_archive(spark, base + "/archive").select("batch_id", "window_start", "city", "value")
-    assert rows_of(spark_rows(restarted)) == rows_of(spark_rows(straight))
+    a = [(r[0],) + _line_fields(r[1:]) for r in spark_rows(restarted)]
+    b = [(r[0],) + _line_fields(r[1:]) for r in spark_rows(straight)]
+    assert same_rows(a, b), diff(rows_of(a), rows_of(b))
 
 
 def test_last_revisions_equal_batch_averages(spark, sf001):

@@ -183,7 +183,7 @@ def _choose_rule(y: np.ndarray, x: np.ndarray, train: int) -> str:
     return best
 
 
-def forecast_city(key, pdf: pd.DataFrame) -> pd.DataFrame:
+def forecast_city(key: tuple, pdf: pd.DataFrame) -> pd.DataFrame:
     """Hold out the last 20% of a city's windows and forecast them one step ahead.
 
     The rule is chosen by rolling-origin validation on the training windows,
