@@ -42,24 +42,24 @@ def profile_clusters(profiles: DataFrame, k: int = 4, seed: int = 7, max_rounds:
     mean of its members and every meter sits with a nearest centre.  Clusters
     that fall empty are dropped.  Only the k centres pass through the driver.
     """
-    profiles = profiles.select("meter_id", "profile").persist()
+    profiles = profiles.select("meter_id", "profile").checkpoint()
     distinct = profiles.select("profile").distinct().limit(k).count()
     k = max(1, min(k, distinct))
     model = KMeans(k=k, seed=seed, maxIter=50, tol=0.0, featuresCol="features").fit(
         profiles.withColumn("features", array_to_vector("profile")))
     centres = [list(map(float, c)) for c in model.clusterCenters()]
-    assigned = profiles.withColumn("cluster", _nearest(F.col("profile"), centres)).persist()
+    # Each round's assignment is checkpointed to the session's checkpoint folder:
+    # the plan does not grow with the rounds and a lost executor costs one round.
+    assigned = profiles.withColumn("cluster", _nearest(F.col("profile"), centres)).checkpoint()
     for _ in range(max_rounds):
         centres = _centres(assigned)
         moved = assigned.withColumn("_next", _nearest(F.col("profile"), centres))
         # Centres are renumbered densely, so map the old cluster ids onto their positions.
         old_ids = sorted(r[0] for r in assigned.select("cluster").distinct().collect())
         position = F.create_map(*[x for i, c in enumerate(old_ids) for x in (F.lit(c), F.lit(i))])
-        moved = moved.withColumn("cluster", position[F.col("cluster")]).persist()
+        moved = moved.withColumn("cluster", position[F.col("cluster")]).checkpoint()
         changed = moved.where(F.col("cluster") != F.col("_next")).limit(1).count()
-        assigned.unpersist()
-        assigned = moved.withColumn("cluster", F.col("_next")).drop("_next").persist()
-        moved.unpersist()
+        assigned = moved.withColumn("cluster", F.col("_next")).drop("_next")
         if changed == 0:
             break
     centres = _centres(assigned)

@@ -19,7 +19,7 @@ from wattline.operators.windows import window_averages, with_watermark
 from wattline.schema import DEFAULT_TOPICS, FEED_ARCHIVE_SCHEMA, RECORD_SCHEMA, SPIKE_THRESHOLD, WATERMARK
 from wattline.session import fresh_location, local_path, use_utc
 from wattline.sinks.archive import read_archive, write_batch
-from wattline.sinks.push import CaptureEndpoint
+from wattline.sinks.push import CaptureEndpoint, websocket_endpoint
 from wattline.sinks.tables import read_current, replace_table
 from wattline.sinks.upsert import upsert_batch
 from wattline.sources import tables
@@ -30,6 +30,7 @@ from wattline.streaming.feed_streams import alert_stream, live_city_average
 from wattline.streaming.replay import SLICE, deliver_slices, stage_slices, time_slices
 
 REPLAY_BATCHES = 24
+PUSH_URI_CONF = "spark.wattline.push.uri"
 WINDOW_COLUMNS = ["window_start", "city", "n_readings", "avg_consumption", "avg_lat", "avg_lon"]
 
 
@@ -40,22 +41,25 @@ def _run_available(query) -> None:
 
 
 def _record_stream(spark: SparkSession, folder: str) -> DataFrame:
-    """The stored records as a file stream that delivers them in one micro-batch."""
-    return read_record_files(spark, folder, topics=_all_topics(spark, folder), streaming=True,
-                             glob="meter_records.parquet")
+    """The stored records of the subscribed topics as a file stream, delivered in one micro-batch."""
+    return read_record_files(spark, folder, topics=DEFAULT_TOPICS, streaming=True, glob="meter_records.parquet")
 
 
-def _all_topics(spark: SparkSession, folder: str) -> list[str]:
-    return [r[0] for r in tables.meter_records(spark, folder).select("topic").distinct().limit(10_000).collect()]
+def _endpoint(spark: SparkSession, base: str):
+    """The subscriber endpoint: the WebSocket relay named by ``spark.wattline.push.uri``,
+    else a capturing endpoint in the job's folder (which must then be local)."""
+    uri = spark.conf.get(PUSH_URI_CONF, None)
+    if uri:
+        return websocket_endpoint(uri)
+    return CaptureEndpoint(local_path(base) + "/pushed")
 
 
 def meter_monitor_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Run the monitor until it has caught up; the last archived line of each window and city."""
     use_utc(spark)
     base = fresh_location(spark, "meter_monitor_stream")
-    capture = CaptureEndpoint(local_path(base) + "/pushed")
     query = MON.start_monitor(_record_stream(spark, folder), base + "/archive", base + "/checkpoint",
-                              connect=capture, trigger={"availableNow": True})
+                              connect=_endpoint(spark, base), trigger={"availableNow": True})
     _run_available(query)
     return MON.latest_lines(read_archive(spark, base + "/archive"))
 

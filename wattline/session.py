@@ -59,6 +59,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     if configured:
         sc.setCheckpointDir(configured)
         return configured.rstrip("/")
+    if not sc.master.startswith("local"):
+        raise RuntimeError(f"set {CHECKPOINT_CONF} (or {WAREHOUSE_CONF}) to a folder shared by the cluster")
     private = tempfile.mkdtemp(prefix="wattline-checkpoint-")
     sc.setCheckpointDir(private)
     spark.conf.set(CHECKPOINT_CONF, private)
@@ -66,7 +68,7 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def warehouse_root(spark: SparkSession) -> str:
-    """Root folder for the tables the jobs write."""
+    """Root folder for the tables the jobs write (shared storage on a cluster)."""
     configured = spark.conf.get(WAREHOUSE_CONF, None)
     if configured:
         return configured.rstrip("/")
