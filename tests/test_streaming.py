@@ -205,3 +205,22 @@ def test_feed_streams_equal_batch_views(spark, sf001):
     alerts = S.stream_spike_alerts(spark, sf001)
     want = consumption_alerts(read_feed(archive)).dropDuplicates(key)
     assert rows_of(spark_rows(alerts)) == rows_of(spark_rows(want, alerts.columns))
+
+
+def test_reapplying_a_batch_changes_nothing(spark):
+    from wattline.sinks.upsert import read_table, upsert_batch
+    base = scratch()
+    # Made-up window revisions for two dates.
+    schema = "window_start timestamp, city string, n_readings bigint, avg_consumption double"
+    first = spark.createDataFrame([(dt.datetime(2024, 1, 1, 0, 0), "A", 1, 2.0),
+                                   (dt.datetime(2024, 1, 2, 0, 0), "A", 1, 5.0)], schema)
+    second = spark.createDataFrame([(dt.datetime(2024, 1, 1, 0, 0), "A", 2, 3.0),
+                                    (dt.datetime(2024, 1, 1, 0, 1), None, 1, 1.0)], schema)
+    upsert_batch(first, 0, base)
+    upsert_batch(second, 1, base)
+    want = rows_of([tuple(r) for r in read_table(spark, base).collect()])
+    upsert_batch(second, 1, base)
+    upsert_batch(first, 0, base)
+    assert rows_of([tuple(r) for r in read_table(spark, base).collect()]) == want
+    got = {(r.window_start.day, r.city, r.last_batch, r.avg_consumption) for r in read_table(spark, base).collect()}
+    assert got == {(1, None, 1, 1.0), (1, "A", 1, 3.0), (2, "A", 0, 5.0)}

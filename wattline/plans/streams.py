@@ -21,6 +21,7 @@ from wattline.session import fresh_location, local_path, use_utc
 from wattline.sinks.archive import read_archive, write_batch
 from wattline.sinks.push import CaptureEndpoint, websocket_endpoint
 from wattline.sinks.tables import read_current, replace_table
+from wattline.sinks.upsert import read_table as read_upserted
 from wattline.sinks.upsert import upsert_batch
 from wattline.sources import tables
 from wattline.sources.topics import read_record_files, subscribed_records
@@ -167,7 +168,7 @@ def window_table_upsert(spark: SparkSession, folder: str) -> DataFrame:
         deliver_slices(sliced, stage, source, REPLAY_BATCHES, lambda i: query.processAllAvailable())
     finally:
         query.stop()
-    return read_current(spark, table)
+    return read_upserted(spark, table)
 
 
 def json_file_ingest(spark: SparkSession, folder: str) -> DataFrame:
