@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from wattline.operators.readings import parse_payloads
 from wattline.operators.windows import window_averages, with_watermark
-from wattline.schema import DEFAULT_TOPICS, FEED_ARCHIVE_SCHEMA, RECORD_SCHEMA, SPIKE_THRESHOLD, WATERMARK
+from wattline.schema import DEFAULT_TOPICS, RECORD_SCHEMA, SPIKE_THRESHOLD, WATERMARK
 from wattline.session import fresh_location, local_path, use_utc
 from wattline.sinks.archive import read_archive, write_batch
 from wattline.sinks.push import CaptureEndpoint, websocket_endpoint
@@ -24,6 +24,7 @@ from wattline.sinks.tables import read_current, replace_table
 from wattline.sinks.upsert import read_table as read_upserted
 from wattline.sinks.upsert import upsert_batch
 from wattline.sources import tables
+from wattline.sources.feed import read_archive as read_feed_archive
 from wattline.sources.topics import read_record_files, subscribed_records
 from wattline.streaming import monitor as MON
 from wattline.streaming.dedup import drop_retries, open_sessions
@@ -197,8 +198,7 @@ def json_file_ingest(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _archive_stream(spark: SparkSession, folder: str) -> DataFrame:
-    return (spark.readStream.schema(FEED_ARCHIVE_SCHEMA).option("pathGlobFilter", "feed_archive.parquet")
-            .parquet(folder))
+    return read_feed_archive(spark, folder, streaming=True, glob="feed_archive.parquet")
 
 
 def stream_city_average(spark: SparkSession, folder: str) -> DataFrame:
