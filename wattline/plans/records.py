@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wattline.operators import heartbeats as HB
 from wattline.operators import readings as R
 from wattline.operators import records as Q
 from wattline.operators.zones import normalize_cities as _normalize
@@ -79,3 +80,8 @@ def topic_city_mismatch(spark: SparkSession, folder: str) -> DataFrame:
 def readings_outside_zone(spark: SparkSession, folder: str) -> DataFrame:
     """Readings of a known zone placed outside the zone's box."""
     return Q.readings_outside_zone(readings(spark, folder), tables.city_zones(spark, folder))
+
+
+def meter_heartbeats(spark: SparkSession, folder: str) -> DataFrame:
+    """Per meter: heartbeats, statuses, last status and uptime resets from the heartbeat topic."""
+    return HB.meter_heartbeats(HB.parse_heartbeats(_records(spark, folder)))

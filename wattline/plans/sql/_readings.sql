@@ -54,7 +54,8 @@ all_readings AS (
            CASE WHEN regexp_full_match(ts_text, '\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}')
                 THEN try_strptime(ts_text, '%Y-%m-%d %H:%M:%S')
                 WHEN regexp_full_match(ts_text, '\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,9})?(Z|[+-]\d{2}:\d{2})?')
-                THEN CAST(timezone('UTC', try_cast(ts_text AS TIMESTAMPTZ)) AS TIMESTAMP) END AS event_time,
+                THEN timezone('UTC', try_cast(CASE WHEN regexp_matches(ts_text, '(Z|[+-]\d{2}:\d{2})$') THEN ts_text
+                                                 ELSE ts_text || 'Z' END AS TIMESTAMPTZ)) END AS event_time,
            meter_id, city,
            CASE WHEN isfinite(kwh) THEN kwh END AS consumption_kwh,
            lat, lon, corrupt
