@@ -43,7 +43,7 @@ def _norm(v, digits: int):
     return v
 
 
-def rows_of(records: list[tuple], digits: int = 9) -> list[tuple]:
+def rows_of(records: list[tuple], digits: int = 12) -> list[tuple]:
     out = [tuple(_norm(v, digits) for v in r) for r in records]
     return sorted(out, key=lambda r: tuple((x is None, str(x)) for x in r))
 

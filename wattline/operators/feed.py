@@ -15,6 +15,7 @@ from wattline.functions.feed_text import alert_text, feed_fields, feed_number, f
 from wattline.operators.dimensions import bounded_broadcast, bounded_values, column_name_for, dashboard_cities
 from wattline.operators.sequence import number_rows
 from wattline.schema import ALERT_THRESHOLD, FEED_COLUMNS, SPIKE_THRESHOLD
+from wattline.functions.exact import exact_mean
 
 ARRIVAL_COARSE = ("run_id", "batch_id")
 ARRIVAL_FINE = ("window_start", "consumption")
@@ -139,7 +140,7 @@ def city_running_average(feed: DataFrame, zones: DataFrame) -> DataFrame:
 def city_average(feed: DataFrame, zones: DataFrame) -> DataFrame:
     """Unweighted mean of each dashboard city's values, 0.0 for a city with none."""
     stats = dashboard_feed(feed, zones).groupBy("city").agg(
-        F.count(F.lit(1)).alias("n_values"), F.avg("consumption").alias("_avg"))
+        F.count(F.lit(1)).alias("n_values"), exact_mean(F.col("consumption")).alias("_avg"))
     out = bounded_broadcast(dashboard_cities(zones)).join(stats, "city", "left")
     avg = F.coalesce(F.col("_avg"), F.lit(0.0))
     return out.select("city", F.coalesce(F.col("n_values"), F.lit(0)).cast("bigint").alias("n_values"),
@@ -150,7 +151,7 @@ def dashboard_snapshot(feed: DataFrame, zones: DataFrame, alert_threshold: float
     """One summary row per dashboard city: points, average, latest value and alerts."""
     stats = dashboard_feed(feed, zones).groupBy("city").agg(
         F.count(F.lit(1)).alias("n_points"),
-        F.avg("consumption").alias("_avg"),
+        exact_mean(F.col("consumption")).alias("_avg"),
         F.max(F.struct(*ARRIVAL_COARSE, *ARRIVAL_FINE)).alias("_last"),
         F.count(F.when(F.col("consumption") > F.lit(alert_threshold), 1)).alias("n_alerts"),
     )

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from wattline.functions.feed_text import format_feed_line
 from wattline.schema import SPIKE_THRESHOLD, WATERMARK, WINDOW, WINDOW_COLUMNS
+from wattline.functions.exact import exact_mean
 
 
 def with_watermark(readings: DataFrame, lateness: str = WATERMARK, column: str = "event_time") -> DataFrame:
@@ -33,9 +34,9 @@ def window_averages(readings: DataFrame, duration: str = WINDOW, keys: tuple[str
         F.window(time_column, duration).alias("window"), *keys)
     out = grouped.agg(
         F.count(F.lit(1)).alias("n_readings"),
-        F.avg(value).alias("avg_consumption"),
-        F.avg("lat").alias("avg_lat"),
-        F.avg("lon").alias("avg_lon"),
+        exact_mean(F.col(value)).alias("avg_consumption"),
+        exact_mean(F.col("lat")).alias("avg_lat"),
+        exact_mean(F.col("lon")).alias("avg_lon"),
     )
     return out.select(
         F.col("window.start").alias("window_start"),

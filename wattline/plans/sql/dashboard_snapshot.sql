@@ -1,6 +1,6 @@
 WITH {feed_typed},
 stats AS (
-    SELECT city, count(*) AS n, avg(consumption) AS a,
+    SELECT city, count(*) AS n, CAST(sum(CAST(consumption AS DECIMAL(38, 12))) AS DOUBLE) / count(consumption) AS a,
            arg_max(consumption, struct_pack(r := run_id, b := batch_id, w := window_start, c := consumption)) AS last_c,
            count(*) FILTER (WHERE consumption > 3) AS alerts
     FROM feed GROUP BY city

@@ -1,7 +1,7 @@
 WITH {readings},
 windows AS (
     SELECT time_bucket(INTERVAL 1 MINUTE, event_time) AS window_start, city, count(*) AS n_readings,
-           avg(lat) AS avg_lat, avg(lon) AS avg_lon
+           CAST(sum(CAST(lat AS DECIMAL(38, 12))) AS DOUBLE) / count(lat) AS avg_lat, CAST(sum(CAST(lon AS DECIMAL(38, 12))) AS DOUBLE) / count(lon) AS avg_lon
     FROM readings WHERE event_time IS NOT NULL GROUP BY 1, 2
 )
 SELECT w.window_start, w.city, z.canonical, w.n_readings, w.avg_lat, w.avg_lon
