@@ -25,11 +25,12 @@ def bounded_broadcast(small: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) ->
 
 
 def bounded_values(frame: DataFrame, column: str, max_rows: int = 10_000) -> list:
-    """The distinct values of one column, refusing to bring more than ``max_rows`` to the driver."""
-    rows = frame.select(column).distinct().limit(max_rows + 1).collect()
+    """The values of one column of a small reference table, in its stored order and
+    without repeats, refusing to bring more than ``max_rows`` rows to the driver."""
+    rows = frame.select(column).limit(max_rows + 1).collect()
     if len(rows) > max_rows:
-        raise ValueError(f"{column} has more than {max_rows} distinct values")
-    return sorted((r[0] for r in rows), key=lambda v: (v is None, v))
+        raise ValueError(f"{column} has more than {max_rows} rows")
+    return list(dict.fromkeys(r[0] for r in rows))
 
 
 def dashboard_cities(zones: DataFrame) -> DataFrame:
