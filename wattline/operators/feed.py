@@ -200,3 +200,21 @@ def alert_digest(alerts: DataFrame) -> DataFrame:
              F.count_distinct("window_start").alias("n_windows"),
              F.max("consumption").alias("max_consumption"))
     )
+
+
+def feed_batch_lag(archive: DataFrame) -> DataFrame:
+    """Per archived micro-batch: lines, windows revised, and how far back they reach.
+
+    ``lag_minutes`` is the distance from the oldest to the newest window the
+    batch revised: the watermark's reach in a running monitor, and the whole
+    history when a restarted monitor re-emits its windows.
+    """
+    parsed = parse_feed(archive, keep_null=True)
+    return parsed.groupBy("run_id", "batch_id").agg(
+        F.count(F.lit(1)).alias("n_lines"),
+        F.count(F.when(F.col("value").isNull(), 1)).alias("n_null_lines"),
+        F.count_distinct("window_start").alias("n_windows"),
+        F.min("window_start").alias("oldest_window"),
+        F.max("window_start").alias("newest_window"),
+    ).withColumn("lag_minutes", F.floor((F.unix_micros("newest_window") - F.unix_micros("oldest_window"))
+                                        / 60_000_000).cast("bigint"))

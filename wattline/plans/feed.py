@@ -103,3 +103,8 @@ def alert_digest(spark: SparkSession, folder: str, threshold: float = ALERT_THRE
 def dashboard_snapshot(spark: SparkSession, folder: str) -> DataFrame:
     """One summary row per dashboard city, as the dashboard shows it."""
     return FD.dashboard_snapshot(_feed(spark, folder), tables.city_zones(spark, folder))
+
+
+def feed_batch_lag(spark: SparkSession, folder: str) -> DataFrame:
+    """Per archived micro-batch: lines, windows revised and how far back they reach."""
+    return FD.feed_batch_lag(_archive(spark, folder))
