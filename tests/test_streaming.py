@@ -151,14 +151,16 @@ def test_json_files_give_batch_averages(spark, sf001):
 
 def _late_data_by_rule(spark, folder) -> list[tuple]:
     """The watermark rule worked out in pandas: a row of batch b is dropped when its
-    event time is before (greatest event time of batches 0..b-2) minus one minute."""
+    window has closed, that is when the window's end is at or before the watermark
+    of two batches back (greatest event time of batches 0..b-2, minus one minute)."""
     records = subscribed_records(tables.meter_records(spark, folder), DEFAULT_TOPICS)
     sliced = time_slices(records, "broker_time", 24)
     rows = parse_payloads(sliced, keep=(SLICE,)).where("event_time is not null").toPandas()
     max_by_batch = rows.groupby(SLICE)["event_time"].max().reindex(range(24)).cummax()
     rows["limit"] = rows[SLICE].map(lambda b: max_by_batch.get(b - 2) - pd.Timedelta(minutes=1) if b >= 2 else None)
-    rows["dropped"] = rows.apply(lambda r: r["limit"] is not None and r["event_time"] < r["limit"], axis=1)
     rows["window_start"] = rows["event_time"].dt.floor("min")
+    rows["dropped"] = rows.apply(lambda r: r["limit"] is not None and pd.notna(r["limit"])
+                                 and r["window_start"] + pd.Timedelta(minutes=1) <= r["limit"], axis=1)
     out = []
     for (ws, city), g in rows.groupby(["window_start", rows["city"].fillna("<null city>")], dropna=False):
         kept = g[~g["dropped"]]
@@ -168,10 +170,11 @@ def _late_data_by_rule(spark, folder) -> list[tuple]:
     return out
 
 
-def test_late_rows_follow_the_lagged_watermark(spark, sf001):
-    got = S.stream_late_data(spark, sf001)
-    a, b = spark_rows(got), _late_data_by_rule(spark, sf001)
-    assert same_rows(a, b), diff(rows_of(a), rows_of(b))
+def test_late_rows_follow_the_lagged_watermark(spark, sf001, sf01):
+    for folder in (sf001, sf01):
+        got = S.stream_late_data(spark, folder)
+        a, b = spark_rows(got), _late_data_by_rule(spark, folder)
+        assert same_rows(a, b), diff(rows_of(a), rows_of(b))
 
 
 def test_retries_are_dropped_like_brute_force(spark, sf001):

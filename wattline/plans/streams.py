@@ -137,7 +137,9 @@ def stream_window_updates(spark: SparkSession, folder: str) -> DataFrame:
 def stream_late_data(spark: SparkSession, folder: str) -> DataFrame:
     """Window averages under the 1-minute watermark, with the rows it dropped per group.
 
-    The stream's last revision of a group covers its kept rows; the replayed
+    A row is dropped when its window has closed: the window ends at or before
+    the watermark Spark applies to late rows, the one of two batches back.  The
+    stream's last revision of a group covers its kept rows; the replayed
     records counted per group give the dropped ones.  The per-batch drop
     counts Spark reports are written beside the result.
     """
