@@ -141,7 +141,7 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY, n: int = NG
     tiles = candidates.groupBy("root").agg(F.ceil(F.count("*") / TILE).cast("int").alias("tiles"))
     members = candidates.withColumnRenamed("node", "key").join(tiles, "root").join(classes, "key")
     members = members.withColumn("tile", F.pmod(F.xxhash64("key"), "tiles").cast("int")).select("key", "copies", "root", "tile", "tiles")
-    texts = docs.select("key", "text").join(members, "key").dropDuplicates(["key"])
+    texts = docs.select("key", "text").join(members.hint("shuffle_hash"), "key").dropDuplicates(["key"])
     texts = texts.withColumn("with", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
     texts = texts.withColumns({"one": F.least("tile", "with"), "other": F.greatest("tile", "with")})
     compared = texts.groupBy("root", "one", "other").applyInArrow(_compare(similarity, n), "key long, links long, root long")

@@ -25,8 +25,11 @@ def _fold(doc_id: str = "doc_id") -> Column:
 
 
 def trusted_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """The documents that a label marks as good."""
-    return docs.join(labels.filter("quality = 1").select("doc_id").distinct(), "doc_id", "left_semi")
+    """The documents that a label marks as good.
+
+    Labels grow with the corpus, so they are never broadcast; a hash join spares sorting the texts.
+    """
+    return docs.join(labels.filter("quality = 1").select("doc_id").distinct().hint("shuffle_hash"), "doc_id", "left_semi")
 
 
 def quality_rules(spark: SparkSession, folder: str) -> DataFrame:
