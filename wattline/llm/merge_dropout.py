@@ -28,7 +28,7 @@ from wattline.llm.text_arrays import mix, text_runs
 SPACE = 0x2581
 LONG_WORD = 200
 _NONE = np.iinfo(np.int64).max
-_SLOTS = 1 << 20
+_SLOT_BITS = 18
 
 
 class Merges:
@@ -53,29 +53,37 @@ class Merges:
             self.bytes[number] = bytes([value])
         joins = [(whole[p[:k]], whole[p[k:]], number) for p, number in whole.items() for k in range(1, len(p)) if p[:k] in whole and p[k:] in whole]
         left, right, joined = np.array(joins, np.int64).reshape(-1, 3).T
-        self.levels, keys = [], left << 32 | right
+        self.half = np.uint64(32) if size > 1 << 16 else np.uint32(16)
+        self.none = np.iinfo(self.half.dtype).max  # two ids that no vocabulary has
+        self.levels, keys = [], self._keys(left, right)
         while len(keys):  # pairs whose slot is taken go to the next table
             slots = self._slot(keys, len(self.levels))
             _, first = np.unique(slots, return_index=True)
-            held, ids = np.full(_SLOTS, -1, np.int64), np.full(_SLOTS, -1, np.int32)
+            held, ids = np.full(1 << _SLOT_BITS, self.none), np.full(1 << _SLOT_BITS, -1, np.int32)
             held[slots[first]], ids[slots[first]] = keys[first], joined[first]
             self.levels.append((held, ids))
             keys, joined = np.delete(keys, first), np.delete(joined, first)
 
+    def _keys(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        return left.astype(self.half.dtype) << self.half | right.astype(self.half.dtype)
+
     @staticmethod
     def _slot(keys: np.ndarray, level: int) -> np.ndarray:
-        return ((keys + level).astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(44)).astype(np.int64)
+        bits = 8 * keys.dtype.itemsize
+        factor = (0x9E3779B97F4A7C15 >> 64 - bits | 1) * (2 * level + 1) % 2 ** bits
+        return keys * keys.dtype.type(factor) >> keys.dtype.type(bits - _SLOT_BITS)
 
     def join(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """The piece that two neighbours make together, or -1."""
-        keys, found = left.astype(np.int64) << 32 | right, np.full(len(left), -1, np.int32)
-        open_ = np.flatnonzero((left >= 0) & (right >= 0))
+        found, open_ = np.full(len(left), -1, np.int32), np.flatnonzero((left | right) >= 0)
+        keys = self._keys(left[open_], right[open_])
         for level, (held, ids) in enumerate(self.levels):
-            slots = self._slot(keys[open_], level)
+            slots = self._slot(keys, level)
             there = held[slots]
-            hit = there == keys[open_]
+            hit = there == keys
             found[open_[hit]] = ids[slots[hit]]
-            open_ = open_[~hit & (there >= 0)]  # an empty slot ends the search
+            on = ~hit & (there != self.none)  # an empty slot ends the search
+            open_, keys = open_[on], keys[on]
         return found
 
 
@@ -90,8 +98,8 @@ class _Symbols:
     def __init__(self, table: Merges, ids: np.ndarray, ends: np.ndarray, salt: np.ndarray, dropout: float):
         self.table, self.ids, self.end, self.salt = table, ids, ends, salt
         self.joined = np.full(len(ids), -1, np.int32)  # what each symbol and the next one make
-        self.next, self.before = np.arange(1, len(ids) + 1), np.arange(-1, len(ids) - 1)
-        self.limit = np.uint64(min(int(dropout * 2 ** 64), 2 ** 64 - 1))
+        self.next, self.before = np.arange(1, len(ids) + 1, dtype=np.int32), np.arange(-1, len(ids) - 1, dtype=np.int32)
+        self.limit = np.uint32(min(int(dropout * 2 ** 32), 2 ** 32 - 1))
 
     def candidates(self, at: np.ndarray) -> np.ndarray:
         """Rank and place of the merge of each symbol with the next one; ``_NONE`` if there is none or it is skipped."""
@@ -106,8 +114,12 @@ class _Symbols:
         self.joined[at] = joined
         keys = self.table.rank[joined] << 32 | at
         if self.limit:
-            sizes = (after - at << 32 | self.next[after] - at).astype(np.uint64)
-            keys[mix(self.salt[at] + sizes) < self.limit] = _NONE
+            drawn = self.salt[at] + (after - at).astype(np.uint32) * np.uint32(0x85EBCA6B) + (self.next[after] - at).astype(np.uint32) * np.uint32(0xC2B2AE35)
+            drawn ^= drawn >> np.uint32(16)
+            drawn *= np.uint32(0x7FEB352D)
+            drawn ^= drawn >> np.uint32(15)
+            drawn *= np.uint32(0x846CA68B)
+            keys[drawn < self.limit] = _NONE
         found[inside] = keys
         return found
 
@@ -158,8 +170,9 @@ def segment(table: Merges, texts: list[str], keys: np.ndarray, seed: int, dropou
     lengths = np.diff(np.append(starts, len(points)))
     salt = mix(keys.astype(np.uint64) + np.uint64(seed))
     places = np.arange(len(points)) - np.repeat(bounds[:-1], np.diff(bounds))
-    salt = mix(np.repeat(salt, np.diff(bounds)) + places.astype(np.uint64))  # of the document and the place in it
-    symbols = _Symbols(table, ids, np.repeat(starts + lengths, lengths), salt, dropout)
+    # The salt of a symbol is that of its document and its place in it.
+    salt = (mix(np.repeat(salt, np.diff(bounds)) + places.astype(np.uint64)) >> np.uint64(32)).astype(np.uint32)
+    symbols = _Symbols(table, ids, np.repeat(starts + lengths, lengths).astype(np.int32), salt, dropout)
 
     for k in np.flatnonzero(lengths > LONG_WORD):
         _by_agenda(symbols, starts[k], starts[k] + lengths[k])
@@ -216,6 +229,17 @@ def decode(pieces: Column, model_file: str) -> Column:
     @F.arrow_udf("string")
     def text(lists: pa.Array) -> pa.Array:
         spelled = merges(model_file).bytes
-        return pa.array([b"".join(map(spelled.__getitem__, x or ()))[1:].decode() for x in lists.to_pylist()], pa.string())
+        sizes = np.array([len(x) for x in spelled])
+        letters, starts = np.frombuffer(b"".join(spelled), np.uint8), np.cumsum(sizes) - sizes
+        found: list[str] = []
+        for first in range(0, len(lists), 64):
+            part = lists.slice(first, 64).fill_null([])
+            ids = part.flatten().to_numpy()
+            lengths = sizes[ids]
+            ends = np.concatenate([[0], np.cumsum(lengths)])
+            data = letters[np.repeat(starts[ids] - ends[:-1], lengths) + np.arange(ends[-1])].tobytes()
+            cuts = ends[np.concatenate([[0], np.cumsum(part.value_lengths().to_numpy())])].tolist()
+            found += [data[a + 1:b].decode() for a, b in zip(cuts, cuts[1:])]
+        return pa.array(found, pa.string())
 
     return text(pieces)
