@@ -54,7 +54,7 @@ class LanguageCodes:
         """``counts``: how often each n-gram bucket occurs in the text of each language."""
         self.languages = sorted(counts)
         self.code = codewords(len(counts)).astype(np.float64)
-        shares = np.array([counts[x] for x in self.languages]).reshape(len(counts), -1) + 0.5
+        shares = np.array([counts[x] for x in self.languages]).reshape(len(counts), 1 << BUCKET_BITS) + 0.5
         shares /= shares.sum(1, keepdims=True)
         sides = [np.maximum(self.code * sign, 0) for sign in (1, -1)]
         plus, minus = ((side / np.maximum(side.sum(0), 1)).T @ shares for side in sides)
