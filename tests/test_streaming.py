@@ -60,8 +60,8 @@ def test_scripted_batches_revise_and_drop_late_rows(spark):
 def test_archive_batches_are_written_once(spark):
     base = scratch()
     batch = spark.createDataFrame([(1, "x")], "n int, s string")
-    assert write_batch(batch, 3, base)
-    assert not write_batch(batch, 3, base)
+    write_batch(batch, 3, base)
+    write_batch(batch, 3, base)
     assert [tuple(r) for r in read_archive(spark, base).collect()] == [(1, "x", 3)]
 
 

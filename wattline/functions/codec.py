@@ -16,10 +16,10 @@ from wattline.schema import CORRUPT_COLUMN, READING_SCHEMA, TOPIC_PREFIX
 # an optional fraction and an optional 'Z' or +hh:mm / -hh:mm offset.
 EVENT_TIME_PATTERN = (
     r"^\d{4}-\d{2}-\d{2}( \d{2}:\d{2}:\d{2}"
-    r"|T\d{2}:\d{2}:\d{2}(\.\d{1,9})?(Z|[+-]\d{2}:\d{2})?)$"
+    r"|T\d{2}:\d{2}:\d{2}(\.\d{1,9})?(Z|[+-]\d{2}:\d{2})?)\z"
 )
 # Characters a Kafka topic name may hold, and its greatest length.
-LEGAL_TOPIC_PATTERN = r"^[A-Za-z0-9._-]+$"
+LEGAL_TOPIC_PATTERN = r"^[A-Za-z0-9._-]+\z"
 MAX_TOPIC_LENGTH = 249
 
 
@@ -31,11 +31,36 @@ def decode_utf8(value: Column) -> Column:
 def parse_json_reading(payload: Column) -> Column:
     """Parse a payload against the reading schema, keeping unparsable text.
 
-    Permissive mode keeps the fields that do parse: a field of the wrong JSON
-    type is NULL and the raw text lands in the corrupt-record field.
+    The payload is parsed as the only member of an outer object, so text after
+    it is an error as well.  Permissive mode keeps the fields that do parse: a
+    field of the wrong JSON type is NULL and the raw text lands in the
+    corrupt-record field.  Text fields are read as variants, which keep their
+    JSON type for ``text_field`` and ``wrong_text_type``.
     """
-    schema = T.StructType(list(READING_SCHEMA.fields) + [T.StructField(CORRUPT_COLUMN, T.StringType())])
-    return F.from_json(payload, schema, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_COLUMN})
+    schema = T.StructType([T.StructField("reading", READING_SCHEMA), T.StructField(CORRUPT_COLUMN, T.StringType())])
+    options = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_COLUMN, "allowSingleQuotes": "false"}
+    return F.from_json(F.concat(F.lit('{"reading":'), payload, F.lit("}")), schema, options)
+
+
+def _json_type(field: Column) -> Column:
+    return F.coalesce(F.schema_of_variant(field), F.lit("VOID"))
+
+
+def text_field(field: Column) -> Column:
+    """A JSON string, or a number's text; NULL for any other type."""
+    return F.when(~wrong_text_type(field), F.try_variant_get(field, "$", "string"))
+
+
+def wrong_text_type(field: Column, numbers: bool = True) -> Column:
+    """Whether a field is neither text nor null, nor a number where ``numbers`` are allowed."""
+    allowed = "STRING|VOID" + (r"|BIGINT|DOUBLE|DECIMAL\(.*\)" if numbers else "")
+    return ~_json_type(field).rlike(rf"\A({allowed})\z")
+
+
+def quoted_number(payload: Column, key: str, value: Column) -> Column:
+    """Whether a NaN or infinity was sent as text, which the JSON reader takes for a number."""
+    odd = F.isnan(value) | (F.abs(value) == float("inf"))
+    return F.coalesce(odd, F.lit(False)) & payload.rlike(rf'"{key}"\s*:\s*"')
 
 
 def event_time(text: Column) -> Column:
@@ -44,7 +69,7 @@ def event_time(text: Column) -> Column:
     Text without an offset is UTC; a trailing 'Z' is appended before the cast so
     that the result does not depend on the session time zone.
     """
-    zoned = F.when(text.rlike(r"T.*(Z|[+-]\d{2}:\d{2})$"), text).otherwise(F.concat(text, F.lit("Z")))
+    zoned = F.when(text.rlike(r"T.*(Z|[+-]\d{2}:\d{2})\z"), text).otherwise(F.concat(text, F.lit("Z")))
     return F.when(text.rlike(EVENT_TIME_PATTERN), F.try_to_timestamp(zoned))
 
 

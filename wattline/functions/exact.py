@@ -3,8 +3,9 @@
 Double sums change in their last bits with the order rows arrive in, which
 differs between runs, partitionings and replays of a micro-batch.  Adding the
 values as DECIMAL(38, 12) is exact, so a replayed batch writes the same feed
-line and a rerun gives the same table.  Inputs are rounded to 12 decimals
-first (meter readings carry at most a handful).
+line and a rerun gives the same table.  Values that 12 decimals or 13 digits
+before the point cannot hold are added as doubles, so no finite value is lost
+or refused.
 """
 
 from __future__ import annotations
@@ -16,16 +17,28 @@ from pyspark.sql import types as T
 EXACT = T.DecimalType(38, 12)
 
 
+def _fits(x: Column) -> Column:
+    x = x.cast("double")
+    size = F.abs(x)
+    return (size < 1e13) & ((size >= 1e-3) | (x.try_cast(EXACT).cast("double") == x))
+
+
+def _added(x: Column, over=lambda total: total) -> Column:
+    exact = over(F.sum(F.when(_fits(x), x).try_cast(EXACT))).cast("double")
+    rest = over(F.sum(F.when(~_fits(x), x).cast("double")))
+    return F.when(rest.isNull(), exact).otherwise(F.coalesce(exact, F.lit(0.0)) + rest)
+
+
 def exact_sum(x: Column) -> Column:
     """Sum of the non-NULL values as a double (NULL when there are none)."""
-    return F.sum(x.cast(EXACT)).cast("double")
+    return _added(x)
 
 
 def exact_mean(x: Column) -> Column:
     """Mean of the non-NULL values as a double (NULL when there are none)."""
-    return F.try_divide(F.sum(x.cast(EXACT)).cast("double"), F.count(x))
+    return F.try_divide(_added(x), F.count(x))
 
 
 def exact_running_sum(x: Column, window) -> Column:
     """Sum of ``x`` over a window frame, exactly."""
-    return F.sum(x.cast(EXACT)).over(window).cast("double")
+    return _added(x, lambda total: total.over(window))

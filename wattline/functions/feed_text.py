@@ -15,8 +15,8 @@ from wattline.functions.codec import finite
 SEPARATOR = ", "
 TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
 # A decimal number, optionally signed, with an optional exponent.
-NUMBER_PATTERN = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
-TIME_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"
+NUMBER_PATTERN = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\z"
+TIME_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}\z"
 
 
 def window_label(start: Column) -> Column:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wattline.functions.codec import decode_utf8, event_time, finite, parse_json_reading
+from wattline.functions.codec import decode_utf8, event_time, finite, parse_json_reading, quoted_number, text_field, wrong_text_type
 from wattline.schema import CORRUPT_COLUMN
 
 RECORD_ID = ("topic", "kafka_partition", "kafka_offset")
@@ -28,7 +28,7 @@ def parse_payloads(records: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     One row per record.  ``corrupt`` is true when a non-NULL value is not one
     JSON object or one of its fields has the wrong JSON type; the bad field (or
     every field) is then NULL while the others survive.  NaN and infinite
-    consumption become NULL, and event-time text in an unknown form gives a
+    numbers become NULL, and event-time text in an unknown form gives a
     NULL event time.  ``keep`` names extra record columns to carry along, such
     as ``broker_time``.
     """
@@ -36,19 +36,26 @@ def parse_payloads(records: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     # the parsed fields then stay above it instead of being pushed below the
     # projection, which would inline (and re-run) the JSON parse per predicate.
     ids = _ids(records)
+    payload = decode_utf8(F.col("value"))
     parsed = records.select(
-        *ids, *keep,
-        F.col("value").isNull().alias("_null_value"),
-        F.explode(F.array(parse_json_reading(decode_utf8(F.col("value"))))).alias("_r"),
+        *ids, *keep, F.col("value").isNull().alias("_null_value"), payload.alias("_payload"),
+        F.explode(F.array(parse_json_reading(payload))).alias("_r"),
+    )
+    r = F.col("_r")["reading"]
+    lat, lon = r["location"]["lat"], r["location"]["lon"]
+    wrong = (
+        r.isNull() | F.col("_r")[CORRUPT_COLUMN].isNotNull() | wrong_text_type(r["timestamp"])
+        | wrong_text_type(r["meter_id"]) | wrong_text_type(r["city"], numbers=False)
+        | quoted_number(F.col("_payload"), "consumption_kWh", r["consumption_kWh"])
+        | quoted_number(F.col("_payload"), "lat", lat) | quoted_number(F.col("_payload"), "lon", lon)
     )
-    r = F.col("_r")
     return parsed.select(
         *ids, *keep,
-        event_time(r["timestamp"]).alias("event_time"),
-        r["meter_id"].alias("meter_id"),
-        r["city"].alias("city"),
+        event_time(text_field(r["timestamp"])).alias("event_time"),
+        text_field(r["meter_id"]).alias("meter_id"),
+        F.when(~wrong_text_type(r["city"], numbers=False), text_field(r["city"])).alias("city"),
         finite(r["consumption_kWh"]).alias("consumption_kwh"),
-        r["location"]["lat"].alias("lat"),
-        r["location"]["lon"].alias("lon"),
-        (~F.col("_null_value") & (r.isNull() | r[CORRUPT_COLUMN].isNotNull())).alias("corrupt"),
+        finite(lat).alias("lat"),
+        finite(lon).alias("lon"),
+        (~F.col("_null_value") & wrong).alias("corrupt"),
     )

@@ -44,7 +44,7 @@ def _run_available(query) -> None:
 
 def _record_stream(spark: SparkSession, folder: str) -> DataFrame:
     """The stored records of the subscribed topics as a file stream, delivered in one micro-batch."""
-    return read_record_files(spark, folder, topics=DEFAULT_TOPICS, streaming=True, glob="meter_records.parquet")
+    return read_record_files(spark, tables.stream_path(folder, "meter_records"), topics=DEFAULT_TOPICS, streaming=True)
 
 
 def _endpoint(spark: SparkSession, base: str):
@@ -200,7 +200,7 @@ def json_file_ingest(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _archive_stream(spark: SparkSession, folder: str) -> DataFrame:
-    return read_feed_archive(spark, folder, streaming=True, glob="feed_archive.parquet")
+    return read_feed_archive(spark, tables.stream_path(folder, "feed_archive"), streaming=True)
 
 
 def stream_city_average(spark: SparkSession, folder: str) -> DataFrame:
@@ -231,7 +231,7 @@ def stream_dedup_readings(spark: SparkSession, folder: str) -> DataFrame:
     """Records with producer retries removed, as a stream bounded by a broker-time watermark."""
     use_utc(spark)
     base = fresh_location(spark, "stream_dedup_readings")
-    records = read_record_files(spark, folder, DEFAULT_TOPICS, streaming=True, glob="meter_records.parquet")
+    records = read_record_files(spark, tables.stream_path(folder, "meter_records"), DEFAULT_TOPICS, streaming=True)
     checkpoint = base + "/checkpoint"
     query = (drop_retries(records).writeStream.format("parquet").outputMode("append")
              .option("path", base + "/kept").option("checkpointLocation", checkpoint)

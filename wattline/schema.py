@@ -25,12 +25,13 @@ LOCATION = T.StructType([
 ])
 
 # The fixed JSON schema of one reading payload, applied on read with no inference.
+# Text fields are variants, as a text type would take any JSON value.
 READING_SCHEMA = T.StructType([
-    T.StructField("timestamp", T.StringType()),
+    T.StructField("timestamp", T.VariantType()),
     T.StructField("consumption_kWh", T.DoubleType()),
-    T.StructField("meter_id", T.StringType()),
+    T.StructField("meter_id", T.VariantType()),
     T.StructField("location", LOCATION),
-    T.StructField("city", T.StringType()),
+    T.StructField("city", T.VariantType()),
 ])
 
 # Columns of a topic record, as a Kafka source delivers them.

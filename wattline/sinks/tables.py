@@ -38,10 +38,13 @@ def replace_table(frame: DataFrame, root: str, partition_by: list[str] | None =
         writer = writer.partitionBy(*partition_by)
     writer.parquet(staging)
     while True:
-        known = _versions(spark, root)
-        target = f"{root}/{VERSION_PREFIX}{(known[-1] + 1) if known else 1}"
+        taken = [int(name[len(VERSION_PREFIX):]) for name in fs.list_names(spark, root)
+                 if name.startswith(VERSION_PREFIX) and name[len(VERSION_PREFIX):].isdigit()]
+        target = f"{root}/{VERSION_PREFIX}{max(taken, default=0) + 1}"
         if fs.rename(spark, staging, target):
             return target
+        if not fs.exists(spark, target):  # not another writer, so trying again would not help
+            raise OSError(f"cannot move {staging} to {target}")
 
 
 def current_version(spark: SparkSession, root: str) -> str | None:
@@ -55,10 +58,3 @@ def read_current(spark: SparkSession, root: str) -> DataFrame:
     if folder is None:
         raise FileNotFoundError(f"no committed version under {root}")
     return spark.read.parquet(folder)
-
-
-def append_table(frame: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
-    writer = frame.write.mode("append")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)

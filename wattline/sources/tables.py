@@ -9,6 +9,11 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
+def stream_path(folder: str, name: str) -> str:
+    """A pattern that matches a stored table alone, be it one file or a folder of files, which a file stream can read."""
+    return f"{folder.rstrip('/')}/{{{name}.parquet}}"
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """One stored table, ``<folder>/<name>.parquet``."""
     return spark.read.parquet(table_path(folder, name))

@@ -52,20 +52,17 @@ def read_kafka(spark: SparkSession, servers: str, topics: Sequence[str] = DEFAUL
 
 
 def read_record_files(spark: SparkSession, path: str, topics: Sequence[str] = DEFAULT_TOPICS,
-                      streaming: bool = False, max_files_per_trigger: int | None = None,
-                      glob: str | None = None) -> DataFrame:
+                      streaming: bool = False, max_files_per_trigger: int | None = None) -> DataFrame:
     """Stored topic records (Parquet) as a batch or a file stream.
 
-    A file stream reads a folder; ``glob`` picks the files inside it.  Files are
-    taken in modification-time order, oldest first, which stands in for the
-    earliest offset of a topic.
+    A file stream reads a folder or a pattern of paths.  Files are taken in
+    modification-time order, oldest first, which stands in for the earliest
+    offset of a topic.
     """
     if streaming:
         reader = spark.readStream.schema(RECORD_SCHEMA).option("latestFirst", "false")
         if max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-        if glob:
-            reader = reader.option("pathGlobFilter", glob)
         frame = reader.parquet(path)
     else:
         frame = spark.read.schema(RECORD_SCHEMA).parquet(path)
