@@ -98,7 +98,7 @@ class _Symbols:
     def __init__(self, table: Merges, ids: np.ndarray, ends: np.ndarray, salt: np.ndarray, dropout: float):
         self.table, self.ids, self.end, self.salt = table, ids, ends, salt
         self.joined = np.full(len(ids), -1, np.int32)  # what each symbol and the next one make
-        self.next, self.before = np.arange(1, len(ids) + 1, dtype=np.int32), np.arange(-1, len(ids) - 1, dtype=np.int32)
+        self.next, self.before = np.arange(1, len(ids) + 1), np.arange(-1, len(ids) - 1)
         self.limit = np.uint32(min(int(dropout * 2 ** 32), 2 ** 32 - 1))
 
     def candidates(self, at: np.ndarray) -> np.ndarray:
@@ -169,10 +169,10 @@ def segment(table: Merges, texts: list[str], keys: np.ndarray, seed: int, dropou
     starts = np.flatnonzero(heads)
     lengths = np.diff(np.append(starts, len(points)))
     salt = mix(keys.astype(np.uint64) + np.uint64(seed))
-    places = np.arange(len(points)) - np.repeat(bounds[:-1], np.diff(bounds))
     # The salt of a symbol is that of its document and its place in it.
-    salt = (mix(np.repeat(salt, np.diff(bounds)) + places.astype(np.uint64)) >> np.uint64(32)).astype(np.uint32)
-    symbols = _Symbols(table, ids, np.repeat(starts + lengths, lengths).astype(np.int32), salt, dropout)
+    salt = (salt >> np.uint64(32)).astype(np.uint32) - bounds[:-1].astype(np.uint32) * np.uint32(0x9E3779B1)
+    salt = np.repeat(salt, np.diff(bounds)) + np.arange(len(points), dtype=np.uint32) * np.uint32(0x9E3779B1)
+    symbols = _Symbols(table, ids, np.repeat(starts + lengths, lengths), salt, dropout)
 
     for k in np.flatnonzero(lengths > LONG_WORD):
         _by_agenda(symbols, starts[k], starts[k] + lengths[k])
