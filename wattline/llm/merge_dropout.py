@@ -212,7 +212,7 @@ def encode(text: Column, key: Column, model_file: str, seed: int = 0, dropout: f
     def pieces(texts: pa.Array, keys: pa.Array) -> pa.Array:
         table, values, ends = merges(model_file), [np.zeros(0, np.int32)], [np.zeros(1, np.int64)]
         numbers = keys.to_numpy(zero_copy_only=False).view(np.uint64)
-        for run in text_runs(texts, 1 << 15):
+        for run in text_runs(texts, 1 << 17):
             last = run.first + len(run.bounds) - 1
             here = [x or "" for x in texts.slice(run.first, last - run.first).to_pylist()]
             ids, bounds = segment(table, here, numbers[run.first:last], seed, dropout)
