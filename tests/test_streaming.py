@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import datetime as dt
 import glob
+import os
 import tempfile
+import uuid
 
 import pandas as pd
 import pytest
@@ -18,7 +20,7 @@ from wattline.plans import readings as RP
 from wattline.plans import streams as S
 from wattline.schema import DEFAULT_TOPICS, RECORD_SCHEMA
 from wattline.sinks.archive import read_archive, write_batch
-from wattline.sinks.push import CaptureEndpoint
+from wattline.sinks.push import capture_lines
 from wattline.sources import tables
 from wattline.sources.topics import subscribed_records
 from wattline.streaming import monitor as MON
@@ -83,22 +85,55 @@ def test_monitor_lines_match_batch_spikes(spark, sf001):
     assert {r[0] for r in stream.select("batch_id").distinct().collect()} == {0}
 
 
+def _files_in(folder: str, refuse: bool = False):
+    """Connections that write what they receive to a file each, or refuse it."""
+
+    class Connection:
+        def __init__(self):
+            os.makedirs(folder, exist_ok=True)
+            self.file = open(f"{folder}/{uuid.uuid4().hex}.txt", "w", encoding="utf-8")
+
+        def send(self, text):
+            if refuse:
+                raise ConnectionError("refused")
+            self.file.write(text + "\n")
+
+        def close(self):
+            self.file.close()
+
+    return lambda: Connection()
+
+
+def test_captured_lines_keep_tabs_and_line_breaks(spark):
+    lines = ["a\tb", "two\nlines\r\n", "", "plain"]
+    folder = scratch() + "/pushed"
+    for part in (lines[:2], [*lines[2:], None]):  # two micro-batches
+        capture_lines(spark.createDataFrame([(x,) for x in part], "value string"), folder)
+    assert sorted(r.value for r in spark.read.parquet(folder).collect()) == sorted(lines)
+
+
+def test_pushed_lines_are_the_archived_ones(spark, sf001):
+    delivered = {r.value: r.deliveries for r in S.stream_push_lines(spark, sf001).collect()}
+    archived = {r.value for r in S.meter_monitor_stream(spark, sf001).collect() if r.value is not None}
+    assert archived and delivered.keys() == archived and set(delivered.values()) == {1}
+
+
 def test_every_archived_line_is_pushed_and_failures_fail_the_batch(spark, sf001):
     base = scratch()
     records = S._record_stream(spark, sf001)
-    capture = CaptureEndpoint(base + "/pushed")
+    capture = _files_in(base + "/pushed")
     query = MON.start_monitor(records, base + "/archive", base + "/cp", connect=capture,
                               trigger={"availableNow": True})
     query.awaitTermination()
     delivered = set()
-    for path in glob.glob(base + "/pushed/*.tsv"):
+    for path in glob.glob(base + "/pushed/*.txt"):
         with open(path, encoding="utf-8") as f:
-            delivered |= {line.rstrip("\n").split("\t", 1)[1] for line in f}
+            delivered |= {line.rstrip("\n") for line in f}
     archived = {r.value for r in read_archive(spark, base + "/archive").collect() if r.value is not None}
     assert delivered == archived and archived
 
     failing = MON.start_monitor(S._record_stream(spark, sf001), base + "/archive2", base + "/cp2",
-                                connect=CaptureEndpoint(base + "/refused", fail_after=0),
+                                connect=_files_in(base + "/refused", refuse=True),
                                 trigger={"availableNow": True})
     with pytest.raises(Exception):
         failing.awaitTermination()

@@ -24,13 +24,9 @@ def bounded_broadcast(small: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) ->
     return small
 
 
-def bounded_values(frame: DataFrame, column: str, max_rows: int = 10_000) -> list:
-    """The values of one column of a small reference table, in its stored order and
-    without repeats, refusing to bring more than ``max_rows`` rows to the driver."""
-    rows = frame.select(column).limit(max_rows + 1).collect()
-    if len(rows) > max_rows:
-        raise ValueError(f"{column} has more than {max_rows} rows")
-    return list(dict.fromkeys(r[0] for r in rows))
+def column_values(frame: DataFrame, column: str) -> list:
+    """The values that become columns of a result, in stored order and without repeats."""
+    return list(dict.fromkeys(r[0] for r in frame.select(column).collect()))
 
 
 def dashboard_cities(zones: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wattline.functions.feed_text import alert_text, feed_fields, feed_number, feed_time, kwh_label
-from wattline.operators.dimensions import bounded_broadcast, bounded_values, column_name_for, dashboard_cities
+from wattline.operators.dimensions import bounded_broadcast, column_name_for, column_values, dashboard_cities
 from wattline.operators.sequence import number_rows
 from wattline.schema import ALERT_THRESHOLD, FEED_COLUMNS, SPIKE_THRESHOLD
 from wattline.functions.exact import exact_mean
@@ -171,7 +171,7 @@ def city_chart(feed: DataFrame, zones: DataFrame) -> DataFrame:
     A cell holds the city's value for that window with the greatest
     (run_id, batch_id), the greatest consumption among ties; NULL for a gap.
     """
-    cities = [c for c in bounded_values(dashboard_cities(zones), "city") if c is not None]
+    cities = [c for c in column_values(dashboard_cities(zones), "city") if c is not None]
     latest = dashboard_feed(feed, zones).groupBy("window_start", "city").agg(
         F.max(F.struct("run_id", "batch_id", "consumption")).alias("_l"))
     cells = [F.max(F.when(F.col("city") == F.lit(c), F.col("_l.consumption"))).alias(column_name_for(c))

@@ -19,9 +19,22 @@ def _squared_distance(profile: Column, centre: list[float]) -> Column:
 
 def _nearest(profile: Column, centres: list[list[float]]) -> Column:
     """Index of the nearest centre (the first one on ties)."""
-    dists = F.array(*[F.struct(_squared_distance(profile, c).alias("d"), F.lit(i).alias("i"))
-                      for i, c in enumerate(centres)])
-    return F.array_min(dists)["i"]
+    return F.array_min(_distances(profile, centres))["i"]
+
+
+def _moved(cluster: Column, profile: Column, centres: list[list[float]]) -> Column:
+    """The nearest centre, or the present one where none is nearer by more than rounding.
+
+    So every move brings a profile nearer to its centre, and moves come to an end.
+    """
+    distances = _distances(profile, centres)
+    best, present = F.array_min(distances), F.get(distances, cluster)
+    return F.when(best["d"] < present["d"] * (1 - 1e-12), best["i"]).otherwise(cluster)
+
+
+def _distances(profile: Column, centres: list[list[float]]) -> Column:
+    return F.array(*[F.struct(_squared_distance(profile, c).alias("d"), F.lit(i).alias("i"))
+                     for i, c in enumerate(centres)])
 
 
 def _centres(assigned: DataFrame) -> list[list[float]]:
@@ -34,7 +47,7 @@ def _centres(assigned: DataFrame) -> list[list[float]]:
     return [by_cluster[c] for c in sorted(by_cluster)]
 
 
-def profile_clusters(profiles: DataFrame, k: int = 4, seed: int = 7, max_rounds: int = 100) -> DataFrame:
+def profile_clusters(profiles: DataFrame, k: int = 4, seed: int = 7) -> DataFrame:
     """k-means on the 24-value profiles, run to a fixed point.
 
     MLlib's k-means (k-means|| start) gives the first centres; Lloyd rounds then
@@ -51,13 +64,13 @@ def profile_clusters(profiles: DataFrame, k: int = 4, seed: int = 7, max_rounds:
     # Each round's assignment is checkpointed to the session's checkpoint folder:
     # the plan does not grow with the rounds and a lost executor costs one round.
     assigned = profiles.withColumn("cluster", _nearest(F.col("profile"), centres)).checkpoint()
-    for _ in range(max_rounds):
+    while True:
         centres = _centres(assigned)
-        moved = assigned.withColumn("_next", _nearest(F.col("profile"), centres))
         # Centres are renumbered densely, so map the old cluster ids onto their positions.
         old_ids = sorted(r[0] for r in assigned.select("cluster").distinct().collect())
         position = F.create_map(*[x for i, c in enumerate(old_ids) for x in (F.lit(c), F.lit(i))])
-        moved = moved.withColumn("cluster", position[F.col("cluster")]).checkpoint()
+        moved = assigned.withColumn("cluster", position[F.col("cluster")])
+        moved = moved.withColumn("_next", _moved(F.col("cluster"), F.col("profile"), centres)).checkpoint()
         changed = moved.where(F.col("cluster") != F.col("_next")).limit(1).count()
         assigned = moved.withColumn("cluster", F.col("_next")).drop("_next")
         if changed == 0:

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from wattline.operators import heartbeats as HB
 from wattline.operators import readings as R
 from wattline.operators import records as Q
+from wattline.operators.dimensions import bounded_broadcast
 from wattline.operators.zones import normalize_cities as _normalize
 from wattline.plans.readings import readings, subscribed
 from wattline.session import fresh_location, use_utc
@@ -22,10 +24,14 @@ def _records(spark: SparkSession, folder: str) -> DataFrame:
 def readings_ingest_quarantine(spark: SparkSession, folder: str, readings_target: str | None = None,
                                quarantine_target: str | None = None) -> DataFrame:
     """Ingest records into a typed readings table; return the quarantined records."""
-    good, bad = Q.split_ingest(subscribed(spark, folder), R.parse_payloads)
-    replace_table(good, readings_target or fresh_location(spark, "readings"))
+    parsed = Q.checked_ingest(subscribed(spark, folder), R.parse_payloads).persist(StorageLevel.DISK_ONLY)  # two tables, one parse
     root = quarantine_target or fresh_location(spark, "readings_quarantine")
-    replace_table(bad, root)
+    try:
+        good, bad = Q.split_ingest(parsed)
+        replace_table(good, readings_target or fresh_location(spark, "readings"))
+        replace_table(bad, root)
+    finally:
+        parsed.unpersist()
     return read_current(spark, root)
 
 
@@ -73,8 +79,9 @@ def normalize_cities(spark: SparkSession, folder: str) -> DataFrame:
 
 def topic_city_mismatch(spark: SparkSession, folder: str) -> DataFrame:
     """Per zone topic, readings whose payload city belongs to another zone."""
-    records = _records(spark, folder)
-    return Q.topic_city_mismatch(R.parse_payloads(records), tables.city_zones(spark, folder))
+    zones = tables.city_zones(spark, folder)
+    on_zone_topics = _records(spark, folder).join(bounded_broadcast(zones.select("topic")), "topic", "left_semi")
+    return Q.topic_city_mismatch(R.parse_payloads(on_zone_topics), zones)
 
 
 def readings_outside_zone(spark: SparkSession, folder: str) -> DataFrame:

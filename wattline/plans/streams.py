@@ -17,9 +17,9 @@ from pyspark.sql import functions as F
 from wattline.operators.readings import parse_payloads
 from wattline.operators.windows import window_averages, with_watermark
 from wattline.schema import DEFAULT_TOPICS, RECORD_SCHEMA, SPIKE_THRESHOLD, WATERMARK
-from wattline.session import fresh_location, local_path, use_utc
+from wattline.session import fresh_location, use_utc
 from wattline.sinks.archive import read_archive, write_batch
-from wattline.sinks.push import CaptureEndpoint, websocket_endpoint
+from wattline.sinks.push import websocket_endpoint
 from wattline.sinks.tables import read_current, replace_table
 from wattline.sinks.upsert import read_table as read_upserted
 from wattline.sinks.upsert import upsert_batch
@@ -47,13 +47,11 @@ def _record_stream(spark: SparkSession, folder: str) -> DataFrame:
     return read_record_files(spark, tables.stream_path(folder, "meter_records"), topics=DEFAULT_TOPICS, streaming=True)
 
 
-def _endpoint(spark: SparkSession, base: str):
-    """The subscriber endpoint: the WebSocket relay named by ``spark.wattline.push.uri``,
-    else a capturing endpoint in the job's folder (which must then be local)."""
+def _subscriber(spark: SparkSession, base: str) -> dict:
+    """Where the monitor pushes to: the WebSocket relay named by ``spark.wattline.push.uri``,
+    else a folder beside the job's archive."""
     uri = spark.conf.get(PUSH_URI_CONF, None)
-    if uri:
-        return websocket_endpoint(uri)
-    return CaptureEndpoint(local_path(base) + "/pushed")
+    return {"connect": websocket_endpoint(uri)} if uri else {"capture": base + "/pushed"}
 
 
 def meter_monitor_stream(spark: SparkSession, folder: str) -> DataFrame:
@@ -61,7 +59,7 @@ def meter_monitor_stream(spark: SparkSession, folder: str) -> DataFrame:
     use_utc(spark)
     base = fresh_location(spark, "meter_monitor_stream")
     query = MON.start_monitor(_record_stream(spark, folder), base + "/archive", base + "/checkpoint",
-                              connect=_endpoint(spark, base), trigger={"availableNow": True})
+                              trigger={"availableNow": True}, **_subscriber(spark, base))
     _run_available(query)
     return MON.latest_lines(read_archive(spark, base + "/archive"))
 
@@ -70,13 +68,11 @@ def stream_push_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Lines the monitor delivered to a capturing subscriber, with their delivery counts."""
     use_utc(spark)
     base = fresh_location(spark, "stream_push_lines")
-    pushed = local_path(base) + "/pushed"
+    pushed = base + "/pushed"
     query = MON.start_monitor(_record_stream(spark, folder), base + "/archive", base + "/checkpoint",
-                              connect=CaptureEndpoint(pushed), trigger={"availableNow": True})
+                              capture=pushed, trigger={"availableNow": True})
     _run_available(query)
-    received = spark.read.schema("sent_ms bigint, value string").option("sep", "\t").csv(
-        "file://" + pushed, quote="\u0000", escape="\u0000")
-    return received.groupBy("value").agg(F.count(F.lit(1)).alias("deliveries"))
+    return spark.read.parquet(pushed).groupBy("value").agg(F.count(F.lit(1)).alias("deliveries"))
 
 
 def _staged_replay(spark: SparkSession, records: DataFrame, base: str, n: int, fmt: str = "parquet",
@@ -120,12 +116,17 @@ def _replay_windows(spark: SparkSession, folder: str, name: str, lateness: str |
     windows = window_averages(readings).select(*WINDOW_COLUMNS)
     archive = base + "/revisions"
     query = MON.start_stream(windows, base + "/checkpoint", lambda b, i: write_batch(b, i, archive), "update")
+    dropped: dict[int, int] = {}
+
+    def land(i: int) -> None:
+        query.processAllAvailable()
+        dropped.update(MON.dropped_by_watermark(query))  # Spark keeps the progress of recent batches only
+
     try:
-        deliver_slices(sliced, stage, source, REPLAY_BATCHES, lambda i: query.processAllAvailable())
-        dropped = MON.dropped_by_watermark(query)
+        deliver_slices(sliced, stage, source, REPLAY_BATCHES, land)
     finally:
         query.stop()
-    return read_archive(spark, archive), dropped, sliced.drop(SLICE), base
+    return read_archive(spark, archive), sorted(dropped.items()), sliced.drop(SLICE), base
 
 
 def stream_window_updates(spark: SparkSession, folder: str) -> DataFrame:
@@ -259,9 +260,8 @@ def end_to_end_latency(spark: SparkSession, folder: str) -> DataFrame:
     sliced, stage = _staged_replay(spark, tables.meter_records(spark, folder), base, REPLAY_BATCHES)
     source = base + "/source"
     stream = spark.readStream.schema(RECORD_SCHEMA).parquet(source + "/*")
-    capture = CaptureEndpoint(local_path(base) + "/pushed")
     pushed_at: dict[int, int] = {}
-    handle = MON.fan_out(base + "/archive", capture)
+    handle = MON.fan_out(base + "/archive", capture=base + "/pushed")
 
     def timed(batch, batch_id):
         handle(batch, batch_id)
@@ -269,12 +269,13 @@ def end_to_end_latency(spark: SparkSession, folder: str) -> DataFrame:
 
     query = MON.start_stream(MON.monitor_frame(stream), base + "/checkpoint", timed, "update")
     landed_at: dict[int, int] = {}
+    rows_in: dict[int, int] = {}
     try:
         def land(i):
             landed_at[i] = int(time.time() * 1000)
             query.processAllAvailable()
+            rows_in.update({p["batchId"]: p["numInputRows"] for p in query.recentProgress})
         deliver_slices(sliced, stage, source, REPLAY_BATCHES, land)
-        rows_in = {p["batchId"]: p["numInputRows"] for p in query.recentProgress}
     finally:
         query.stop()
     lines = read_archive(spark, base + "/archive").where(F.col("value").isNotNull()).groupBy("batch_id").agg(

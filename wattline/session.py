@@ -78,15 +78,3 @@ def warehouse_root(spark: SparkSession) -> str:
 def fresh_location(spark: SparkSession, name: str) -> str:
     """A new, unused folder for one run of the job ``name``."""
     return f"{warehouse_root(spark)}/{name}/run-{uuid.uuid4().hex[:12]}"
-
-
-def local_path(location: str) -> str:
-    """A ``file:`` location as a plain local path (for files written from Python)."""
-    if location.startswith("file:"):
-        rest = location[len("file:"):]
-        while rest.startswith("//"):
-            rest = rest[1:]
-        return rest
-    if "://" in location:
-        raise ValueError(f"{location} is not on a local file system")
-    return location
