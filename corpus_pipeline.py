@@ -2,7 +2,9 @@
 
 Every stage takes the documents its predecessor kept, as ``stage(spark, docs,
 folder)``, and returns those it keeps with the columns of ``documents``; the last
-one returns their pieces.  ``folder`` holds the table ``labels``.
+one returns their pieces.  Files are not read back in the order they were written
+in, so from the source mix on every copy has a ``position``: training takes them
+by ``position`` and ``doc_id``.  ``folder`` holds the table ``labels``.
 """
 
 from __future__ import annotations
@@ -44,15 +46,16 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Repeat or leave out documents until the sources have their target weights, in the order of training."""
+    """Repeat or leave out documents until the sources have their target weights; ``position`` is a copy's time in training."""
     sized = docs.select(*COLUMNS, word_count(F.col("text")).alias("size"))
-    return in_training_order(with_mix(sized)).select(COLUMNS)
+    return in_training_order(with_mix(sized)).select(*COLUMNS, "position")
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """SentencePiece ids of every document, with merge dropout."""
+    """SentencePiece ids of every copy, with merge dropout, and its ``position``."""
     model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
-    return docs.select("doc_id", "lang", "source", encode(F.col("text"), F.col("doc_id"), model).alias("pieces"))
+    pieces = encode(F.col("text"), F.col("doc_id"), model)
+    return docs.select("doc_id", "lang", "source", "position", pieces.alias("pieces"))
 
 
 STAGES = [

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import corpus_pipeline
+from wattline.session import fresh_location
 
 
 def test_stages_keep_documents_and_drop_copies(spark, odd):
@@ -14,3 +15,12 @@ def test_stages_keep_documents_and_drop_copies(spark, odd):
         docs = spark.createDataFrame(kept.toPandas(), docs.schema)
     assert docs.count() == docs.select("doc_id").distinct().count() == docs.select("text").distinct().count()
     assert corpus_pipeline.run(spark, odd).filter("size(pieces) > 0").count() > 0
+
+
+def test_pieces_sort_into_training_order(spark, odd):
+    mixed = corpus_pipeline.mix_sources(spark, spark.read.parquet(f"{odd}/documents.parquet"), odd)
+    order = [r["doc_id"] for r in mixed.collect()]
+    written = fresh_location(spark, "mixed")
+    mixed.repartition(5).write.parquet(written)
+    pieces = corpus_pipeline.encode_pieces(spark, spark.read.parquet(written), odd)
+    assert [r["doc_id"] for r in pieces.orderBy("position", "doc_id").collect()] == order
