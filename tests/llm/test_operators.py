@@ -11,6 +11,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -188,6 +189,13 @@ def test_language_model(spark, odd_docs, no_docs):
     assert backoff_lm.score_documents(no_docs.withColumn("training", F.lit(True))).count() == 0
 
 
+def test_counts_above_32_bits():
+    keys, counts = np.array([5, 9], np.uint64).tobytes(), np.array([3_000_000_000, 1], np.uint32).tobytes()
+    asked = pa.table({"block": pa.array([0, 1], pa.int32()), "part": pa.array([0, 0], pa.int32()), "keys": [keys] * 2, "counts": [counts] * 2})
+    for packed in backoff_lm._add_up(asked)["counts"].to_pylist():
+        assert backoff_lm._unpack(packed).tolist() == [6_000_000_000, 2]
+
+
 def test_source_mix(spark, odd, no_docs):
     docs = spark.read.parquet(f"{odd}/documents.parquet").select("doc_id", "source", curriculum.word_count(F.col("text")).alias("size"))
     rows = curriculum.with_mix(docs).collect()

@@ -74,6 +74,26 @@ def _pieces(keys: np.ndarray, parts: int) -> Iterator[tuple[int, slice]]:
             yield int(owner[a]), slice(a, b)
 
 
+def _pack(counts: np.ndarray) -> bytes:
+    """Counts of 64 bits, all lowest bytes first and all highest last: the latter are nearly all 0 and take no room compressed."""
+    return counts.astype("<u8").view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def _unpack(packed: bytes) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(packed, np.uint8).reshape(8, -1).T).view("<u8").ravel()
+
+
+def _add_up(asked: pa.Table) -> pa.Table:
+    """For each block's n-grams the totals of all blocks."""
+    keys = np.frombuffer(b"".join(asked["keys"].to_pylist()), np.uint64)
+    counts = np.frombuffer(b"".join(asked["counts"].to_pylist()), np.uint32)
+    _, which = np.unique(keys, return_inverse=True)
+    sums = np.bincount(which, weights=counts).astype(np.uint64)[which]
+    ends = np.cumsum([len(x.as_py()) // 8 for x in asked["keys"]])
+    found = [_pack(x) for x in np.split(sums, ends[:-1])]
+    return pa.table([asked["block"], asked["part"], pa.array(found, pa.binary())], ["block", "part", "counts"])
+
+
 def vocabulary(training: DataFrame, parts: int) -> tuple[int, int, int]:
     """Number of tokens, of different tokens and of documents in ``text``."""
 
@@ -135,20 +155,11 @@ def score_documents(docs: DataFrame, order: int = ORDER) -> DataFrame:
                          pa.array([keys[s].tobytes() for _, s in cut], pa.binary()),
                          pa.array([counts[s].tobytes() for _, s in cut], pa.binary())], ["block", "part", "keys", "counts"])
 
-    def answer(asked: pa.Table) -> pa.Table:
-        keys = np.frombuffer(b"".join(asked["keys"].to_pylist()), np.uint64)
-        counts = np.frombuffer(b"".join(asked["counts"].to_pylist()), np.uint32)
-        _, which = np.unique(keys, return_inverse=True)
-        sums = np.bincount(which, weights=counts).astype(np.uint32)[which]
-        ends = np.cumsum([len(x.as_py()) // 8 for x in asked["keys"]])
-        found = [x.tobytes() for x in np.split(sums, ends[:-1])]
-        return pa.table([asked["block"], asked["part"], pa.array(found, pa.binary())], ["block", "part", "counts"])
-
     def traverse(block: pa.Table, answers: pa.Table) -> pa.Table:
         if not len(block):
             return pa.table({name: pa.array([], kind) for name, kind in schema})
         _, which, values, bounds = _block_keys(block, order)
-        counts = np.frombuffer(b"".join(answers.sort_by("part")["counts"].to_pylist()), np.uint32)[which].astype(np.float64)
+        counts = np.concatenate([_unpack(x) for x in answers.sort_by("part")["counts"].to_pylist()])[which].astype(np.float64)
         first = np.zeros(len(values), bool)
         first[bounds[:-1]] = True
         chance = (counts[0] + 0.5) / (total + 0.5 * (different + 1))
@@ -165,6 +176,6 @@ def score_documents(docs: DataFrame, order: int = ORDER) -> DataFrame:
     schema = [("doc_id", pa.int64()), ("n_tokens", pa.int64()), ("n_known", pa.int64()), ("train_tokens", pa.int64()),
               ("base_score", pa.float64()), ("score", pa.float64())]
     asked = docs.groupBy("block").applyInArrow(ask, "block int, part int, keys binary, counts binary")
-    answers = asked.groupBy("part").applyInArrow(answer, "block int, part int, counts binary")
+    answers = asked.groupBy("part").applyInArrow(_add_up, "block int, part int, counts binary")
     return docs.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(
         traverse, "doc_id long, n_tokens long, n_known long, train_tokens long, base_score double, score double")
