@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from wattline.llm import backoff_lm, chat_tree, curriculum, language_codes, merge_dropout, ngram_join, passage_attention, queries
 from wattline.llm import quality_ratio, rare_windows, token_files
+from wattline.llm.text_arrays import RUN_BYTES, text_runs
 from wattline.session import fresh_location
 
 LONG = " ".join(f"w{k % 997} x{k}" for k in range(9000))
@@ -232,6 +233,19 @@ def test_quality_classifier(spark, sf01, odd_docs, no_docs):
     assert passage_attention.with_quality(no_docs, model).count() == 0
 
 
+def test_passages_of_long_texts():
+    text = LONG * 6
+    (run,) = text_runs(pa.array([text]))
+    passages, firsts = passage_attention.encode_passages(run)
+    alone = [text[k:k + 1024] for k in range(0, len(text), 1024)]
+    assert len(run.bytes) > 2 * RUN_BYTES and firsts.tolist() == [0, len(alone)]
+    each = np.concatenate([passage_attention.encode_passages(r)[0] for r in text_runs(pa.array(alone))])
+    assert np.array_equal(passages, each)
+    model = passage_attention.PassageAttention()
+    model.weights["classify"] = np.linspace(-1, 1, 24)
+    assert np.allclose(model.predict_run(run), model.predict(passages, firsts), rtol=1e-12)
+
+
 def test_attention_gradients():
     draw = np.random.default_rng(0)
     model, passages, firsts = passage_attention.PassageAttention(3, 2), draw.random((5, passage_attention.FEATURES)), np.array([0, 2, 5])

@@ -15,11 +15,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wattline.llm.text_arrays import Run, byte_ngrams, text_runs
+from wattline.llm.text_arrays import RUN_BYTES, Run, byte_ngrams, text_runs
 
 PASSAGE_BYTES = 1024
-#: Longer texts get longer passages, not more of them, so that all of any text is read in bounded memory.
-MOST_PASSAGES = 32
 #: The classifier is fitted on this many labelled documents at most, drawn by a hash of their id.
 SAMPLE_DOCUMENTS = 4000
 THRESHOLD = 0.3
@@ -35,27 +33,36 @@ _CELL_BITS = 10
 FEATURES = 16 * 16 + 1
 
 
+def slices(run: Run) -> Iterator[Run]:
+    """The run as it is, or a text longer than a run in stretches of whole passages."""
+    if len(run.bytes) <= RUN_BYTES:
+        yield run
+        return
+    for start in range(0, len(run.bytes), RUN_BYTES):
+        part = run.bytes[start:start + RUN_BYTES]
+        yield Run(run.first, part, np.array([0, len(part)]))
+
+
 def encode_passages(run: Run) -> tuple[np.ndarray, np.ndarray]:
     """One row of features per passage, and the first passage of each text.
 
     The features are the shares of the pairs of byte kinds and the share of
-    different n-grams, which is low where text repeats itself.  An empty text is
-    one passage without features.
+    different n-grams, which is low where text repeats itself.  They depend on
+    nothing outside the passage.  An empty text is one passage without features.
     """
-    lengths = np.diff(run.bounds)
-    size = np.maximum(PASSAGE_BYTES, -(-lengths // MOST_PASSAGES))
-    counts = np.maximum(1, -(-lengths // size))
+    counts = np.maximum(1, -(-np.diff(run.bounds) // PASSAGE_BYTES))
     firsts = np.concatenate([[0], np.cumsum(counts)])
-    within = np.arange(len(run.bytes)) - np.repeat(run.bounds[:-1], lengths)
-    passage = np.repeat(firsts[:-1], lengths) + within // np.repeat(size, lengths)
+    within = np.arange(firsts[-1]) - np.repeat(firsts[:-1], counts)
+    bounds = np.append(np.repeat(run.bounds[:-1], counts) + within * PASSAGE_BYTES, run.bounds[-1])
+    passage = np.repeat(np.arange(firsts[-1]), np.diff(bounds))
     kinds = KIND[run.bytes]
-    pairs = np.bincount(passage[1:] << 8 | kinds[:-1] << 4 | kinds[1:], minlength=firsts[-1] << 8)
-    pairs = pairs.reshape(-1, 256).astype(np.float32)
-    cells, bounds = byte_ngrams(run, 4, _CELL_BITS)
-    starts = np.arange(bounds[-1]) + np.repeat(run.bounds[:-1] - bounds[:-1], np.diff(bounds))
-    seen = np.bincount(passage[starts] << _CELL_BITS | cells, minlength=firsts[-1] << _CELL_BITS) > 0
+    pairs = (passage[1:] << 8 | kinds[:-1] << 4 | kinds[1:])[passage[1:] == passage[:-1]]
+    pairs = np.bincount(pairs, minlength=firsts[-1] << 8).reshape(-1, 256).astype(np.float32)
+    cells, ends = byte_ngrams(Run(run.first, run.bytes, bounds), 4, _CELL_BITS)
+    owner = np.repeat(np.arange(firsts[-1]), np.diff(ends))
+    seen = np.bincount(owner << _CELL_BITS | cells, minlength=firsts[-1] << _CELL_BITS) > 0
     total = np.maximum(pairs.sum(1), 1)
-    different = seen.reshape(-1, 1 << _CELL_BITS).sum(1) / np.minimum(total, 1 << _CELL_BITS)
+    different = seen.reshape(-1, 1 << _CELL_BITS).sum(1) / total
     return np.column_stack([np.sqrt(pairs / total[:, None]), different]).astype(np.float32), firsts
 
 
@@ -74,11 +81,15 @@ class PassageAttention:
             "attend": draw.normal(0, 0.3, gates), "classify": np.zeros(width), "bias": np.zeros(1),
         }
 
-    def _forward(self, passages: np.ndarray, firsts: np.ndarray) -> dict[str, np.ndarray]:
-        w, counts = self.weights, np.diff(firsts)
+    def _attend(self, passages: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        w = self.weights
         encoded = np.tanh(passages @ w["encode"] + w["shift"])
         content, gate = np.tanh(encoded @ w["content"]), _sigmoid(encoded @ w["gate"])
-        logits = (content * gate) @ w["attend"]
+        return encoded, content, gate, (content * gate) @ w["attend"]
+
+    def _forward(self, passages: np.ndarray, firsts: np.ndarray) -> dict[str, np.ndarray]:
+        w, counts = self.weights, np.diff(firsts)
+        encoded, content, gate, logits = self._attend(passages)
         shares = np.exp(logits - np.repeat(np.maximum.reduceat(logits, firsts[:-1]), counts))
         shares /= np.repeat(np.add.reduceat(shares, firsts[:-1]), counts)
         document = np.add.reduceat(encoded * shares[:, None], firsts[:-1])
@@ -88,6 +99,18 @@ class PassageAttention:
     def predict(self, passages: np.ndarray, firsts: np.ndarray) -> np.ndarray:
         return self._forward(passages, firsts)["score"]
 
+    def predict_run(self, run: Run) -> np.ndarray:
+        """Scores of the texts of a run; the attention is added up over slices, so a long text takes no more memory."""
+        weights, weighted = 0.0, 0.0
+        most = np.abs(self.weights["attend"]).sum()  # no logit is above
+        for part in slices(run):
+            passages, firsts = encode_passages(part)
+            encoded, _, _, logits = self._attend(passages)
+            shares = np.exp(logits - most)
+            weights += np.add.reduceat(shares, firsts[:-1])
+            weighted += np.add.reduceat(encoded * shares[:, None], firsts[:-1])
+        return _sigmoid(weighted / weights[:, None] @ self.weights["classify"] + self.weights["bias"])
+
     def _gradients(self, passages: np.ndarray, firsts: np.ndarray, labels: np.ndarray) -> dict[str, np.ndarray]:
         w, f, counts = self.weights, self._forward(passages, firsts), np.diff(firsts)
         error = (f["score"] - labels) / len(labels)
@@ -123,7 +146,7 @@ class PassageAttention:
 
         @F.arrow_udf("double")
         def quality(texts: pa.Array) -> pa.Array:
-            return pa.array(np.concatenate([np.zeros(0), *(self.predict(*encode_passages(run)) for run in text_runs(texts))]))
+            return pa.array(np.concatenate([np.zeros(0), *map(self.predict_run, text_runs(texts))]))
 
         return quality(text)
 
@@ -132,7 +155,8 @@ def learn_quality(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE_DOCUM
     """Fit on the ``text`` of ``docs`` and the 0/1 ``quality`` of ``labels``, joined by ``doc_id``.
 
     At most ``sample`` labelled documents are used, drawn by a hash of their
-    id; a document with several labels takes the greatest.  Without any
+    id; a document with several labels takes the greatest.  The driver holds
+    their features, which are about as large as their texts.  Without any
     labelled document every text scores 0.5.
     """
     chosen = labels.filter("quality IS NOT NULL AND doc_id IS NOT NULL").groupBy("doc_id").agg(F.max("quality").alias("quality"))
@@ -142,8 +166,8 @@ def learn_quality(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE_DOCUM
         for batch in batches:
             rows = []
             for run in text_runs(batch.column(2)):
-                passages, firsts = encode_passages(run)
-                rows += [passages[a:b].tobytes() for a, b in zip(firsts, firsts[1:])]
+                found = [[passages[a:b].tobytes() for a, b in zip(firsts, firsts[1:])] for passages, firsts in map(encode_passages, slices(run))]
+                rows += map(b"".join, zip(*found))
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(rows, pa.binary())],
                                              ["doc_id", "quality", "passages"])
 
