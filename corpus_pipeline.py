@@ -52,9 +52,9 @@ def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """SentencePiece ids of every copy, with merge dropout, and its ``position``."""
+    """SentencePiece ids of every copy, with merge dropout of its own, and its ``position``."""
     model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
-    pieces = encode(F.col("text"), F.col("doc_id"), model)
+    pieces = encode(F.col("text"), F.xxhash64("doc_id", "position"), model)
     return docs.select("doc_id", "lang", "source", "position", pieces.alias("pieces"))
 
 

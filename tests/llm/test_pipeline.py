@@ -24,3 +24,11 @@ def test_pieces_sort_into_training_order(spark, odd):
     mixed.repartition(5).write.parquet(written)
     pieces = corpus_pipeline.encode_pieces(spark, spark.read.parquet(written), odd)
     assert [r["doc_id"] for r in pieces.orderBy("position", "doc_id").collect()] == order
+
+
+def test_copies_of_a_document_have_different_pieces(spark):
+    text = " ".join(f"word{k} other{k}" for k in range(200))
+    copies = spark.createDataFrame([(1, text, "en", "a", len(text), x) for x in (0.25, 0.75)],
+                                   "doc_id long, text string, lang string, source string, n_chars int, position double")
+    one, other = corpus_pipeline.encode_pieces(spark, copies, "").collect()
+    assert one["pieces"] != other["pieces"]
