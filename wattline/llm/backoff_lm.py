@@ -1,8 +1,8 @@
-"""Word n-gram language model as a weighted backoff automaton.
+"""Interpolated word n-gram language model.
 
-A state of the automaton is a known n-gram, an arc reads the next word, and a
-state that has no arc for a word fails to the state without its first word, at
-a price.  Reading a text from left to right therefore needs nothing but the
+The probability of a word mixes its shares after contexts of every length, the
+longer ones counting for more where their context is frequent.  All words of a
+text are looked up and mixed at once, so scoring a text needs nothing but the
 counts of its own n-grams.  So the model is never loaded as a whole: documents
 are read in blocks, each block asks for the counts of the n-grams it holds,
 and the tasks that own those n-grams answer with the totals of all blocks.
@@ -135,7 +135,7 @@ def score_documents(docs: DataFrame, order: int = ORDER) -> DataFrame:
     ``docs`` has ``doc_id``, ``text`` and ``training``.  Returned per row:
     ``doc_id``, ``n_tokens`` with the end token, ``n_known`` of them that occur in
     training text, ``train_tokens``, ``base_score`` (log10 probability by single
-    tokens) and ``score`` (by the automaton).  A null text is an empty one, which
+    tokens) and ``score`` (by n-grams up to ``order``).  A null text is an empty one, which
     has the end token; a null ``training`` is false.  Without training text every
     token has the same probability.  Repeated rows are scored each.
     """
@@ -165,7 +165,7 @@ def score_documents(docs: DataFrame, order: int = ORDER) -> DataFrame:
         chance = (counts[0] + 0.5) / (total + 0.5 * (different + 1))
         base = np.log10(chance)
         for length in range(1, order):
-            # The state before a token is the n-gram that ended at the token before it; texts start in states of their own.
+            # The context of a token is the n-gram that ended at the token before it; every text starts in the same one.
             context = np.where(first, texts, np.roll(counts[length - 1], 1))
             share = LONGER_SHARE * context / (context + HALF_COUNT)
             chance = share * counts[length] / np.maximum(context, 1) + (1 - share) * chance
