@@ -5,13 +5,16 @@ All payloads here are made up for the tests.
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 
 import pytest
 from pyspark.sql import functions as F
 
 from wattline.functions.exact import exact_mean, exact_sum
+from wattline.operators.meters import meter_load_profiles
 from wattline.operators.readings import parse_payloads
+from wattline.operators.sequence import number_rows
 from wattline.plans import streams
 from wattline.sinks import fs
 from wattline.sinks.archive import read_archive, write_batch
@@ -22,6 +25,7 @@ CORRUPT = {
     '{"consumption_kWh":"NaN"}': "consumption_kwh", '{"consumption_kWh":1} x': "consumption_kwh",
     '{"consumption_kWh":1}{"consumption_kWh":2}': "consumption_kwh", "{'consumption_kWh':1}": "consumption_kwh",
     '{"location":{"lat":"Infinity","lon":1}}': "lat", '[{"consumption_kWh":1}]': "consumption_kwh", "null": "city", "": "city",
+    '{"city":"A"},"x":1': "city", '{"city":"A"},"value":{"city":"B"}': "city", '{"city":"A"}} x': "city", '{"city":"A"}] x': "city",
 }
 SOUND = {
     '{"consumption_kWh":NaN,"meter_id":12}': ("meter_id", "12"), '{"city":"Ocav\\u00ed"}': ("city", "Ocaví"), "{}": ("city", None),
@@ -50,6 +54,18 @@ def test_sums_take_every_finite_number(spark, values):
         assert math.isclose(row[0], math.fsum(held), rel_tol=1e-12) and math.isclose(row[1], math.fsum(held) / len(held), rel_tol=1e-12)
 
 
+def test_profiles_and_running_averages_take_huge_readings(spark):
+    hour = dt.datetime(2025, 6, 2, 5)
+    readings = spark.createDataFrame([("m", hour, 1e27), ("m", hour, 1.0), ("m", hour + dt.timedelta(hours=1), 3.0)],
+                                     "meter_id string, event_time timestamp, consumption_kwh double")
+    row = meter_load_profiles(readings).first()
+    assert math.isclose(row["mean_kwh"], 1e27 / 3) and math.isclose(row["profile"][5], 1.5)
+    rows = spark.createDataFrame([("c", 0, 0, 1e27), ("c", 0, 1, 2.0), ("c", 1, 0, 4e-14), ("d", 0, 0, 4e-14), ("d", 1, 0, 2e-14)],
+                                 "k string, a int, b int, v double")
+    found = {(r.k, r.seq): r.total for r in number_rows(rows, ["k"], ["a"], ["b"], value="v", running="total").collect()}
+    assert found == {("c", 1): 1e27, ("c", 2): 1e27, ("c", 3): 1e27, ("d", 1): 4e-14, ("d", 2): 6e-14}
+
+
 def test_a_retried_batch_replaces_its_output(spark, tmp_path):
     root = str(tmp_path / "archive")
     write_batch(spark.range(3), 0, root)

@@ -28,33 +28,39 @@ def decode_utf8(value: Column) -> Column:
     return F.make_valid_utf8(value.cast("string"))
 
 
-def parse_json_reading(payload: Column) -> Column:
-    """Parse a payload against the reading schema, keeping unparsable text.
-
-    The payload is parsed as the only member of an outer object, so text after
-    it is an error as well.  Permissive mode keeps the fields that do parse: a
-    field of the wrong JSON type is NULL and the raw text lands in the
-    corrupt-record field.  Text fields are read as variants, which keep their
-    JSON type for ``text_field`` and ``wrong_text_type``.
+def one_json_value(payload: Column) -> Column:
+    """Whether a text is one JSON value with nothing after it.
+
+    Spark's JSON reader ignores what follows the first value.  As the only
+    element of an array a text cannot smuggle in members of an object, and as
+    the only member of an object (``json_member``) no elements of an array, so
+    a text that passes both is one value.  The quick count does not know NaN
+    and the infinities; texts that it refuses are counted by the full reader.
     """
-    schema = T.StructType([T.StructField("reading", READING_SCHEMA), T.StructField(CORRUPT_COLUMN, T.StringType())])
-    options = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_COLUMN, "allowSingleQuotes": "false"}
-    return F.from_json(F.concat(F.lit('{"reading":'), payload, F.lit("}")), schema, options)
+    listed = F.concat(F.lit("["), payload, F.lit("]"))
+    count = F.coalesce(F.json_array_length(listed), F.size(F.from_json(listed, "array<string>")))
+    return F.coalesce(count == 1, F.lit(False))
 
 
-def _json_type(field: Column) -> Column:
-    return F.coalesce(F.schema_of_variant(field), F.lit("VOID"))
+def json_member(payload: Column, kind: T.DataType) -> Column:
+    """A payload parsed as the member ``value`` of an outer object, beside a corrupt-record field.
+
+    Permissive mode keeps the fields that do parse: a field of the wrong JSON
+    type is NULL and the raw text lands in the corrupt-record field.  A payload
+    that is not one JSON value is NULL as a whole.
+    """
+    schema = T.StructType([T.StructField("value", kind), T.StructField(CORRUPT_COLUMN, T.StringType())])
+    options = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_COLUMN, "allowSingleQuotes": "false"}
+    return F.when(one_json_value(payload), F.from_json(F.concat(F.lit('{"value":'), payload, F.lit("}")), schema, options))
 
 
-def text_field(field: Column) -> Column:
-    """A JSON string, or a number's text; NULL for any other type."""
-    return F.when(~wrong_text_type(field), F.try_variant_get(field, "$", "string"))
+def json_type(field: Column) -> Column:
+    """The type of a variant: STRING, BIGINT, DOUBLE, DECIMAL(p,s), BOOLEAN, OBJECT<..>, ARRAY<..>, or VOID for null and missing."""
+    return F.coalesce(F.schema_of_variant(field), F.lit("VOID"))
 
 
-def wrong_text_type(field: Column, numbers: bool = True) -> Column:
-    """Whether a field is neither text nor null, nor a number where ``numbers`` are allowed."""
-    allowed = "STRING|VOID" + (r"|BIGINT|DOUBLE|DECIMAL\(.*\)" if numbers else "")
-    return ~_json_type(field).rlike(rf"\A({allowed})\z")
+def is_number_type(kind: Column) -> Column:
+    return kind.isin("BIGINT", "DOUBLE") | kind.startswith("DECIMAL(")
 
 
 def quoted_number(payload: Column, key: str, value: Column) -> Column:
@@ -69,7 +75,8 @@ def event_time(text: Column) -> Column:
     Text without an offset is UTC; a trailing 'Z' is appended before the cast so
     that the result does not depend on the session time zone.
     """
-    zoned = F.when(text.rlike(r"T.*(Z|[+-]\d{2}:\d{2})\z"), text).otherwise(F.concat(text, F.lit("Z")))
+    has_zone = text.endswith("Z") | F.substring(text, -6, 1).isin("+", "-")
+    zoned = F.when(has_zone, text).otherwise(F.concat(text, F.lit("Z")))
     return F.when(text.rlike(EVENT_TIME_PATTERN), F.try_to_timestamp(zoned))
 
 

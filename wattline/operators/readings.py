@@ -5,12 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wattline.functions.codec import decode_utf8, event_time, finite, parse_json_reading, quoted_number, text_field, wrong_text_type
-from wattline.schema import CORRUPT_COLUMN
+from wattline.functions.codec import decode_utf8, event_time, finite, is_number_type, json_member, json_type, quoted_number
+from wattline.schema import CORRUPT_COLUMN, READING_SCHEMA
 
 RECORD_ID = ("topic", "kafka_partition", "kafka_offset")
 READING_COLUMNS = ("topic", "kafka_partition", "kafka_offset", "event_time", "meter_id",
                    "city", "consumption_kwh", "lat", "lon", "corrupt")
+#: Payload fields read as variants, whose JSON type decides whether they are sound.
+TEXT_FIELDS = ("timestamp", "meter_id", "city")
 
 
 def _ids(records: DataFrame) -> list[str]:
@@ -32,28 +34,31 @@ def parse_payloads(records: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     NULL event time.  ``keep`` names extra record columns to carry along, such
     as ``broker_time``.
     """
-    # The parsed struct is produced by a one-element generator: predicates on
-    # the parsed fields then stay above it instead of being pushed below the
-    # projection, which would inline (and re-run) the JSON parse per predicate.
+    # The parsed struct and the event time come from one-element generators:
+    # predicates on them then stay above instead of being pushed below the
+    # projection, which would inline (and re-run) the parse per predicate.
     ids = _ids(records)
-    payload = decode_utf8(F.col("value"))
-    parsed = records.select(
-        *ids, *keep, F.col("value").isNull().alias("_null_value"), payload.alias("_payload"),
-        F.explode(F.array(parse_json_reading(payload))).alias("_r"),
-    )
-    r = F.col("_r")["reading"]
+    decoded = records.select(*ids, *keep, F.col("value").isNull().alias("_null_value"), decode_utf8(F.col("value")).alias("_payload"))
+    parsed = decoded.select("*", F.explode(F.array(json_member(F.col("_payload"), READING_SCHEMA))).alias("_r"))
+    r = F.col("_r")["value"]
     lat, lon = r["location"]["lat"], r["location"]["lon"]
+    typed = parsed.select("*", *[json_type(r[field]).alias(f"_{field}") for field in TEXT_FIELDS],
+                          F.try_variant_get(r["timestamp"], "$", "string").alias("_time"))
+    number = {field: is_number_type(F.col(f"_{field}")) for field in TEXT_FIELDS}
+    is_text = {field: F.col(f"_{field}") == "STRING" for field in TEXT_FIELDS}
     wrong = (
-        r.isNull() | F.col("_r")[CORRUPT_COLUMN].isNotNull() | wrong_text_type(r["timestamp"])
-        | wrong_text_type(r["meter_id"]) | wrong_text_type(r["city"], numbers=False)
+        r.isNull() | F.col("_r")[CORRUPT_COLUMN].isNotNull()
+        | ~(is_text["timestamp"] | number["timestamp"] | (F.col("_timestamp") == "VOID"))
+        | ~(is_text["meter_id"] | number["meter_id"] | (F.col("_meter_id") == "VOID"))
+        | ~(is_text["city"] | (F.col("_city") == "VOID"))
         | quoted_number(F.col("_payload"), "consumption_kWh", r["consumption_kWh"])
         | quoted_number(F.col("_payload"), "lat", lat) | quoted_number(F.col("_payload"), "lon", lon)
     )
-    return parsed.select(
-        *ids, *keep,
-        event_time(text_field(r["timestamp"])).alias("event_time"),
-        text_field(r["meter_id"]).alias("meter_id"),
-        F.when(~wrong_text_type(r["city"], numbers=False), text_field(r["city"])).alias("city"),
+    timed = typed.select("*", F.explode(F.array(F.when(is_text["timestamp"], event_time(F.col("_time"))))).alias("event_time"))
+    return timed.select(
+        *ids, *keep, "event_time",
+        F.when(is_text["meter_id"] | number["meter_id"], F.try_variant_get(r["meter_id"], "$", "string")).alias("meter_id"),
+        F.when(is_text["city"], F.try_variant_get(r["city"], "$", "string")).alias("city"),
         finite(r["consumption_kWh"]).alias("consumption_kwh"),
         finite(lat).alias("lat"),
         finite(lon).alias("lon"),

@@ -38,10 +38,10 @@ fields AS (
            CASE WHEN is_object AND t_loc = 'OBJECT' AND t_lon IN ('DOUBLE', 'BIGINT', 'UBIGINT')
                 THEN CAST(json_extract(j, '$.location.lon') AS DOUBLE) END AS lon,
            CASE WHEN NOT is_object OR t_city IS NULL OR t_city = 'NULL' THEN NULL
-                WHEN t_city = 'VARCHAR' THEN json_extract_string(j, '$.city')
-                ELSE CAST(json_extract(j, '$.city') AS VARCHAR) END AS city,
+                WHEN t_city = 'VARCHAR' THEN json_extract_string(j, '$.city') END AS city,
            value IS NOT NULL AND (
                NOT is_object
+               OR coalesce(t_city NOT IN ('VARCHAR', 'NULL'), false)
                OR coalesce(t_kwh NOT IN ('DOUBLE', 'BIGINT', 'UBIGINT', 'NULL'), false)
                OR coalesce(t_loc NOT IN ('OBJECT', 'NULL'), false)
                OR (t_loc = 'OBJECT' AND coalesce(t_lat NOT IN ('DOUBLE', 'BIGINT', 'UBIGINT', 'NULL'), false))
