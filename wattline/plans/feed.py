@@ -4,8 +4,12 @@ dashboard's views."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wattline.operators import feed as FD
+from wattline.operators import windows as W
+from wattline.operators.audit import disagreements
+from wattline.plans.readings import window_spikes
 from wattline.schema import ALERT_THRESHOLD, SPIKE_THRESHOLD
 from wattline.session import fresh_location, use_utc
 from wattline.sinks.tables import read_current, replace_table
@@ -108,3 +112,11 @@ def dashboard_snapshot(spark: SparkSession, folder: str) -> DataFrame:
 def feed_batch_lag(spark: SparkSession, folder: str) -> DataFrame:
     """Per archived micro-batch: lines, windows revised and how far back they reach."""
     return FD.feed_batch_lag(_archive(spark, folder))
+
+
+def archive_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Spike windows that the archive lacks, should not hold, or holds with another mean than the records give."""
+    expected = W.with_feed_line(window_spikes(spark, folder)).where("value IS NOT NULL").select(
+        "window_start", "city", F.col("avg_consumption").alias("value"))
+    archived = latest_revisions(spark, folder).select("window_start", "city", F.col("consumption").alias("value"))
+    return disagreements(expected, archived, ["window_start", "city"])

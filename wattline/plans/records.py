@@ -5,13 +5,16 @@ from __future__ import annotations
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
+from wattline.operators import cleaning as CL
 from wattline.operators import heartbeats as HB
 from wattline.operators import readings as R
 from wattline.operators import records as Q
+from wattline.operators import status as ST
 from wattline.operators.dimensions import bounded_broadcast
+from wattline.operators.drift import payload_schema_drift as _drift
 from wattline.operators.zones import normalize_cities as _normalize
 from wattline.plans.readings import readings, subscribed
-from wattline.session import fresh_location, use_utc
+from wattline.session import checkpoint_root, fresh_location, session_setting, use_utc
 from wattline.sinks.tables import read_current, replace_table
 from wattline.sources import tables
 
@@ -92,3 +95,32 @@ def readings_outside_zone(spark: SparkSession, folder: str) -> DataFrame:
 def meter_heartbeats(spark: SparkSession, folder: str) -> DataFrame:
     """Per meter: heartbeats, statuses, last status and uptime resets from the heartbeat topic."""
     return HB.meter_heartbeats(HB.parse_heartbeats(_records(spark, folder)))
+
+
+def clean_readings(spark: SparkSession, folder: str, target: str | None = None, rejected_target: str | None = None) -> DataFrame:
+    """The readings table for analysis: each physical reading once and repaired; rejected readings go to their own table."""
+    repaired = CL.repair_readings(readings(spark, folder), tables.city_zones(spark, folder)).persist(StorageLevel.DISK_ONLY)
+    root = target or fresh_location(spark, "clean_readings")
+    try:
+        replace_table(CL.clean_readings(repaired), root)
+        replace_table(CL.rejected_readings(repaired), rejected_target or fresh_location(spark, "rejected_readings"))
+    finally:
+        repaired.unpersist()
+    return read_current(spark, root)
+
+
+def reading_meter_status(spark: SparkSession, folder: str) -> DataFrame:
+    """Each reading with the status its meter had last reported by then."""
+    timed = readings(spark, folder).where("event_time IS NOT NULL AND meter_id IS NOT NULL").select(
+        *R.RECORD_ID, "meter_id", "event_time", "consumption_kwh")
+    root = fresh_location(spark, "timed_readings")
+    replace_table(timed, root)  # read twice, so parsed once
+    return ST.with_last_status(read_current(spark, root), ST.status_reports(_records(spark, folder)))
+
+
+def payload_schema_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """The fields and JSON types that the payloads of each topic carry, and whether the reading schema knows them."""
+    records = _records(spark, folder)
+    checkpoint_root(spark)
+    with session_setting(spark, "spark.sql.variant.allowDuplicateKeys", "true"):
+        return _drift(records)

@@ -19,7 +19,7 @@ def _fragment(name: str) -> str:
 
 def statement(name: str) -> str:
     text = (_FOLDER / f"{name}.sql").read_text()
-    for fragment in ("feed_typed", "readings", "replay"):
+    for fragment in ("feed_typed", "readings", "clean", "replay"):
         token = "{" + fragment + "}"
         if token in text:
             text = text.replace(token, _fragment(fragment))

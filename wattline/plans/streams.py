@@ -29,6 +29,8 @@ from wattline.sources.topics import read_record_files, subscribed_records
 from wattline.streaming import monitor as MON
 from wattline.streaming.dedup import drop_retries, open_sessions
 from wattline.streaming.feed_streams import alert_stream, live_city_average
+from wattline.streaming.meter_state import VALUES as METER_VALUES
+from wattline.streaming.meter_state import update_meter_state
 from wattline.streaming.replay import SLICE, deliver_slices, stage_slices, time_slices
 
 REPLAY_BATCHES = 24
@@ -175,6 +177,17 @@ def window_table_upsert(spark: SparkSession, folder: str) -> DataFrame:
     return read_upserted(spark, table)
 
 
+def stream_meter_state(spark: SparkSession, folder: str) -> DataFrame:
+    """A table of every meter's latest reading, kept current by a stream of the records."""
+    use_utc(spark)
+    base = fresh_location(spark, "stream_meter_state")
+    readings = parse_payloads(_record_stream(spark, folder), keep=("broker_time",))
+    query = MON.start_stream(readings, base + "/checkpoint", lambda b, i: update_meter_state(b, base + "/meters"), "append",
+                             trigger={"availableNow": True})
+    _run_available(query)
+    return read_upserted(spark, base + "/meters").select("meter_id", "event_time", "broker_time", *METER_VALUES)
+
+
 def json_file_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """The monitor fed from landed JSON-lines files, one file per micro-batch."""
     use_utc(spark)

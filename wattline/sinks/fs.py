@@ -52,6 +52,16 @@ def touch(spark: SparkSession, path: str, data: bytes = b"") -> None:
     out.close()
 
 
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of one small file."""
+    p, fs = _path(spark, path)
+    source = fs.open(p)
+    try:
+        return bytes(source.readAllBytes()).decode()
+    finally:
+        source.close()
+
+
 def set_modification_time(spark: SparkSession, path: str, millis: int) -> None:
     p, fs = _path(spark, path)
     fs.setTimes(p, int(millis), -1)
