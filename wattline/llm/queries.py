@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattline.llm import backoff_lm, curriculum, language_codes, merge_dropout, ngram_join, passage_attention, quality_ratio, token_files
+from wattline.llm import backoff_lm, curriculum, language_codes, merge_dropout, ngram_join, passage_attention, quality_ratio, secret_scan, token_files
 from wattline.session import checkpoint_root, fresh_location
 from wattline.sources.tables import read_table
 
@@ -86,3 +86,13 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     model = passage_attention.learn_quality(docs, read_table(spark, folder, "labels").filter(_fold() != 0))
     found = passage_attention.with_quality(docs, model)
     return found.select("doc_id", F.coalesce(_fold() == 0, F.lit(False)).alias("held_out"), "score", "predicted")
+
+
+def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Secrets of every document: counts of the plain kinds, a digest of their places, and the places of all kinds."""
+    found = _documents(spark, folder).select("doc_id", secret_scan.secrets(F.col("text")).alias("found"))
+    plain = ("assign", "access", "hex")
+    listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    counts = [F.size(F.filter("found", lambda s, kind=kind: s["kind"] == kind)).cast("long").alias(f"n_{kind}") for kind in plain]
+    return found.select("doc_id", *counts, F.sha2(listed(F.filter("found", lambda s: s["kind"].isin(*plain))), 256).alias("base_sha256"),
+                        listed(F.col("found")).alias("spans"))
