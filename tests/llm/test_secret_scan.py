@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import base64
+import hashlib
 import json
 import random
 import re
 
+from wattline.llm import queries
 from wattline.llm import secret_scan as S
 
 PLAIN = (
@@ -73,3 +75,15 @@ def test_spans(spark):
             assert [x for x in found if text == CURVE.hex() or x[0] in ("key", "token")] == expected[text]
         assert [x for x in found if x[0] not in ("key", "token")] == plain_secrets(text or "")
     assert rows.limit(0).select(S.secrets(rows.text)).count() == 0
+
+
+def test_secrets_of_documents(spark, sf001):
+    texts = {r.doc_id: r.text or "" for r in spark.read.parquet(sf001 + "/documents.parquet").select("doc_id", "text").collect()}
+    found = queries.document_secrets(spark, sf001).collect()
+    assert len(found) == len(texts) and any(r.n_assign for r in found)
+    for r in found:
+        plain = plain_secrets(texts[r.doc_id])
+        listed = ",".join(f"{name}:{start}:{end}" for name, start, end in plain)
+        assert (r.n_assign, r.n_access, r.n_hex) == tuple(sum(x[0] == name for x in plain) for name in ("assign", "access", "hex"))
+        assert r.base_sha256 == hashlib.sha256(listed.encode()).hexdigest()
+        assert [x for x in r.spans.split(",") if x.split(":")[0] not in ("key", "token")] == (listed.split(",") if listed else [""][:r.spans == ""])

@@ -93,6 +93,6 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
     found = _documents(spark, folder).select("doc_id", secret_scan.secrets(F.col("text")).alias("found"))
     plain = ("assign", "access", "hex")
     listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
-    counts = [F.size(F.filter("found", lambda s, kind=kind: s["kind"] == kind)).cast("long").alias(f"n_{kind}") for kind in plain]
-    return found.select("doc_id", *counts, F.sha2(listed(F.filter("found", lambda s: s["kind"].isin(*plain))), 256).alias("base_sha256"),
+    count = lambda kind: F.size(F.filter("found", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    return found.select("doc_id", *[count(kind) for kind in plain], F.sha2(listed(F.filter("found", lambda s: s["kind"].isin(*plain))), 256).alias("base_sha256"),
                         listed(F.col("found")).alias("spans"))
