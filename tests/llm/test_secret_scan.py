@@ -77,9 +77,9 @@ def test_spans(spark):
     assert rows.limit(0).select(S.secrets(rows.text)).count() == 0
 
 
-def test_secrets_of_documents(spark, sf001):
-    texts = {r.doc_id: r.text or "" for r in spark.read.parquet(sf001 + "/documents.parquet").select("doc_id", "text").collect()}
-    found = queries.document_secrets(spark, sf001).collect()
+def test_secrets_of_documents(spark, odd):
+    texts = {r.doc_id: r.text or "" for r in spark.read.parquet(odd + "/documents.parquet").select("doc_id", "text").collect()}
+    found = queries.document_secrets(spark, odd).collect()
     assert len(found) == len(texts) and any(r.n_assign for r in found)
     for r in found:
         plain = plain_secrets(texts[r.doc_id])
