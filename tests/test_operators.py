@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 import random
 
 import numpy as np
 from pyspark.sql import functions as F
 
-from wattline.operators.learning import consumption_forecast, profile_clusters
+from wattline.operators.forecast import consumption_forecast
+from wattline.operators.learning import profile_clusters
 from wattline.operators.meters import meter_load_profiles
 from wattline.operators.ordered import with_previous
 from wattline.operators.sequence import number_rows
@@ -103,6 +105,25 @@ def test_forecast_beats_constant_mean_per_city(spark, sf01):
         assert np.mean(np.abs(f.forecast - f.actual)) <= base + 1e-12
 
 
+def test_forecast_learns_a_pattern(spark):
+    # Made-up windows of two days: a daily wave and slow drifts with an error code among them, and pure noise.
+    rng, start = np.random.default_rng(7), dt.datetime(2025, 6, 2)
+    drift = np.zeros(2880)
+    for k in range(1, 2880):
+        drift[k] = 0.95 * drift[k - 1] + rng.normal(0, 0.2)
+    wave = 5 + 2 * np.sin(np.arange(2880) * 2 * np.pi / 1440) + drift
+    wave[100] = 99999.99
+    noise = rng.uniform(1, 4, 40)
+    rows = [("wave", start + dt.timedelta(minutes=k), float(x)) for k, x in enumerate(wave)]
+    rows += [("noise", start + dt.timedelta(minutes=k), float(x)) for k, x in enumerate(noise)] + [("few", start, 1.0)] * 4
+    got = consumption_forecast(spark.createDataFrame(rows, "city string, window_start timestamp, avg_consumption double")).toPandas()
+    wavy, noisy = got[got.city == "wave"], got[got.city == "noise"]
+    assert len(wavy) == 576 and len(noisy) == 8 and len(got) == 584
+    constant = np.delete(wave[:2304], 100).mean()
+    assert np.abs(wavy.forecast - wavy.actual).mean() < 0.3 * np.abs(constant - wavy.actual).mean()
+    assert np.abs(noisy.forecast - noise[:32].mean()).max() < 0.5
+
+
 def test_heartbeats_match_brute_force(spark, sf01):
     import json
     from collections import Counter, defaultdict

@@ -24,6 +24,7 @@ from wattline.sinks.push import capture_lines
 from wattline.sources import tables
 from wattline.sources.topics import subscribed_records
 from wattline.streaming import monitor as MON
+from wattline.streaming.feed_streams import alert_stream
 from wattline.streaming.replay import SLICE, deliver_slices, stage_slices, time_slices
 
 
@@ -159,6 +160,62 @@ def test_restart_equals_uninterrupted_run(spark, sf001):
     assert same_rows(a, b), diff(rows_of(a), rows_of(b))
 
 
+def test_a_batch_that_failed_after_archiving_comes_again(spark, sf001):
+    base = scratch()
+    sliced = time_slices(tables.meter_records(spark, sf001), "broker_time", 3)
+    stage_slices(sliced, base + "/stage")
+    stream = MON.monitor_frame(spark.readStream.schema(RECORD_SCHEMA).parquet(base + "/source/*"))
+    archive = {name: MON.fan_out(f"{base}/{name}") for name in ("straight", "failing")}
+    attempts = []
+
+    def fail_once(batch, batch_id):
+        archive["failing"](batch, batch_id)
+        attempts.append(batch_id)
+        if attempts.count(1) == 1 and batch_id == 1:
+            raise RuntimeError("stopped before the checkpoint")
+
+    straight = MON.start_stream(stream, base + "/cp1", archive["straight"], "update")
+    failing = [MON.start_stream(stream, base + "/cp2", fail_once, "update")]
+
+    def land(_):
+        straight.processAllAvailable()
+        try:
+            failing[0].processAllAvailable()
+        except Exception:
+            failing[0] = MON.start_stream(stream, base + "/cp2", fail_once, "update")
+            failing[0].processAllAvailable()
+
+    try:
+        deliver_slices(sliced, base + "/stage", base + "/source", 3, land)
+    finally:
+        straight.stop()
+        failing[0].stop()
+    assert attempts == [0, 1, 1, 2]
+    rows = [rows_of(spark_rows(read_archive(spark, f"{base}/{name}"))) for name in ("straight", "failing")]
+    assert rows[0] == rows[1] and rows[0]
+
+
+def test_feed_streams_forget_old_batches(spark):
+    # Made-up archive: 20 deliveries of 50 batches with 4 lines each, every line twice.
+    lines = [(1, 50 * d + b, f"2025-06-02 00:{b:02d}:00, C{k}, 4.5, -2.0, -79.0") for d in range(20) for b in range(50) for k in range(4)]
+    frame = spark.createDataFrame([(r[1] // 50, *r) for r in lines * 2], f"{SLICE} int, run_id long, batch_id long, value string")
+    base, held = scratch(), []
+    stage_slices(frame, base + "/stage")
+    stream = spark.readStream.schema(frame.drop(SLICE).schema).parquet(base + "/source/*")
+    query = MON.start_stream(alert_stream(stream), base + "/cp", lambda b, i: write_batch(b, i, base + "/out"), "append")
+
+    def land(_):
+        query.processAllAvailable()
+        held.append(query.lastProgress["stateOperators"][0]["numRowsTotal"])
+
+    try:
+        deliver_slices(frame, base + "/stage", base + "/source", 20, land)
+    finally:
+        query.stop()
+    assert read_archive(spark, base + "/out").count() == len(lines)
+    assert max(held) <= 4 * (100 + 3 * 50) and max(held[10:]) <= max(held[:10])
+
+
 def test_last_revisions_equal_batch_averages(spark, sf001):
     updates = S.stream_window_updates(spark, sf001)
     last = updates.groupBy("window_start", "city").agg(F.max(F.struct("batch", "n_readings", "avg_consumption",

@@ -1,9 +1,7 @@
-"""Load-shape clusters of meters and a per-city consumption forecast."""
+"""Load-shape clusters of meters."""
 
 from __future__ import annotations
 
-import numpy as np
-import pandas as pd
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
@@ -86,140 +84,3 @@ def profile_clusters(profiles: DataFrame, k: int = 4, seed: int = 7) -> DataFram
     result = out.join(F.broadcast(wcss), "cluster").select(
         "meter_id", F.col("cluster").cast("int").alias("cluster"), "centroid", "wcss")
     return result
-
-
-FORECAST_SCHEMA = "city string, window_start timestamp, forecast double, actual double"
-LAGS = 5
-
-
-def _features(values: np.ndarray, hours: np.ndarray) -> np.ndarray:
-    """Per position t: the previous LAGS values, their mean, and the hour of day (sin, cos).
-
-    Only values before t enter row t.
-    """
-    n = len(values)
-    rows = np.full((n, LAGS + 3), np.nan)
-    for lag in range(1, LAGS + 1):
-        rows[lag:, lag - 1] = values[:-lag]
-    seen = ~np.isnan(rows[:, :LAGS])
-    counts = seen.sum(axis=1)
-    sums = np.where(seen, rows[:, :LAGS], 0.0).sum(axis=1)
-    rows[:, LAGS] = np.where(counts > 0, sums / np.maximum(counts, 1), np.nan)
-    rows[:, LAGS + 1] = np.sin(2 * np.pi * hours / 24.0)
-    rows[:, LAGS + 2] = np.cos(2 * np.pi * hours / 24.0)
-    return rows
-
-
-def _fit_ridge(x: np.ndarray, y: np.ndarray, alpha: float = 1.0):
-    ok = ~np.isnan(x).any(axis=1)
-    if ok.sum() < x.shape[1] + 2:
-        return None
-    xa = np.column_stack([np.ones(ok.sum()), x[ok]])
-    reg = alpha * np.eye(xa.shape[1])
-    reg[0, 0] = 0.0
-    return np.linalg.solve(xa.T @ xa + reg, xa.T @ y[ok])
-
-
-def _predict(coef, x: np.ndarray, fallback: float) -> np.ndarray:
-    if coef is None:
-        return np.full(len(x), fallback)
-    filled = np.where(np.isnan(x), fallback, x)
-    return coef[0] + filled @ coef[1:]
-
-
-def _candidates(train_y: np.ndarray, train_x: np.ndarray):
-    """Forecasting rules fitted on training rows: name -> predict(x).
-
-    Lags and targets are clipped to the training values' 1st-99th percentile
-    range before fitting and predicting, so sentinel readings do not swing
-    the lag-based rules.
-    """
-    mean, median = float(np.mean(train_y)), float(np.median(train_y))
-    lo, hi = (float(v) for v in np.quantile(train_y, [0.01, 0.99]))
-    lags = slice(0, LAGS + 1)
-
-    def clip_x(x: np.ndarray) -> np.ndarray:
-        out = x.copy()
-        out[:, lags] = np.clip(out[:, lags], lo, hi)
-        return out
-
-    coef = _fit_ridge(clip_x(train_x), np.clip(train_y, lo, hi))
-
-    def recent_median(x: np.ndarray) -> np.ndarray:
-        seen = np.clip(x[:, :LAGS], lo, hi)
-        out = np.full(len(x), median)
-        for i, row in enumerate(seen):
-            row = row[~np.isnan(row)]
-            if len(row):
-                out[i] = float(np.median(row))
-        return out
-
-    return {
-        "mean": lambda x: np.full(len(x), mean),
-        "median": lambda x: np.full(len(x), median),
-        "recent_median": recent_median,
-        "ridge": lambda x: np.clip(_predict(coef, clip_x(x), median), lo, hi),
-    }
-
-
-VALIDATION_FOLDS = 4
-# A rule replaces the training mean only when it wins this many folds
-# and lowers the summed validation error by at least this fraction.
-FOLD_WINS = 4
-MARGIN = 0.05
-
-
-def _choose_rule(y: np.ndarray, x: np.ndarray, train: int) -> str:
-    """Rolling-origin validation over the training windows.
-
-    Each of the last ``VALIDATION_FOLDS`` tenths of the training windows is
-    forecast by rules fitted on the windows before it.  The training mean is
-    kept unless another rule wins most folds by a clear margin, which keeps
-    short or noisy series on the mean.
-    """
-    fold = train // 10
-    if fold < 5:
-        return "mean"
-    errors: dict[str, list[float]] = {}
-    for f in range(VALIDATION_FOLDS, 0, -1):
-        lo, hi = train - f * fold, train - (f - 1) * fold
-        for name, rule in _candidates(y[:lo], x[:lo]).items():
-            errors.setdefault(name, []).append(float(np.mean(np.abs(rule(x[lo:hi]) - y[lo:hi]))))
-    base = np.array(errors["mean"])
-    best, best_total = "mean", base.sum()
-    for name, errs in errors.items():
-        errs = np.array(errs)
-        if name == "mean" or (errs < base).sum() < FOLD_WINS:
-            continue
-        if errs.sum() <= (1 - MARGIN) * base.sum() and errs.sum() < best_total:
-            best, best_total = name, errs.sum()
-    return best
-
-
-def forecast_city(key: tuple, pdf: pd.DataFrame) -> pd.DataFrame:
-    """Hold out the last 20% of a city's windows and forecast them one step ahead.
-
-    The rule is chosen by rolling-origin validation on the training windows,
-    then refitted on all of them.
-    """
-    pdf = pdf.sort_values("window_start").reset_index(drop=True)
-    n = len(pdf)
-    if n < 5:
-        return pd.DataFrame(columns=["city", "window_start", "forecast", "actual"])
-    n_test = max(1, int(n * 0.2))
-    y = pdf["avg_consumption"].to_numpy(dtype=float)
-    hours = pd.to_datetime(pdf["window_start"]).dt.hour.to_numpy(dtype=float)
-    x = _features(y, hours)
-    train = n - n_test
-    rule = _candidates(y[:train], x[:train])[_choose_rule(y, x, train)]
-    test = slice(train, n)
-    return pd.DataFrame({"city": pdf["city"].iloc[test].to_numpy(), "window_start": pdf["window_start"].iloc[test],
-                         "forecast": rule(x[test]), "actual": y[test]})
-
-
-def consumption_forecast(windows: DataFrame) -> DataFrame:
-    """Held-out per-minute forecasts per city; each city's windows form one group
-    (bounded by the time span, not by the number of readings)."""
-    usable = windows.where(F.col("city").isNotNull() & F.col("avg_consumption").isNotNull()).select(
-        "city", "window_start", "avg_consumption")
-    return usable.groupBy("city").applyInPandas(forecast_city, FORECAST_SCHEMA)

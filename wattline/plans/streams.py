@@ -86,8 +86,8 @@ def _staged_replay(spark: SparkSession, records: DataFrame, base: str, n: int, f
 
 
 def monitor_restart_recovery(spark: SparkSession, folder: str) -> DataFrame:
-    """Stop the monitor after the first half of the records and restart it on the same
-    checkpoint and archive for the second; every archived line with its batch."""
+    """Stop the running monitor after the first half of the records and restart it on the
+    same checkpoint and archive for the second; every archived line with its batch."""
     use_utc(spark)
     base = fresh_location(spark, "monitor_restart_recovery")
     sliced, stage = _staged_replay(spark, tables.meter_records(spark, folder), base, 2)
@@ -95,9 +95,11 @@ def monitor_restart_recovery(spark: SparkSession, folder: str) -> DataFrame:
     stream = spark.readStream.schema(RECORD_SCHEMA).parquet(source + "/*")
 
     def run_stretch(i: int) -> None:
-        query = MON.start_monitor(stream, base + "/archive", base + "/checkpoint",
-                                  trigger={"availableNow": True})
-        _run_available(query)
+        query = MON.start_monitor(stream, base + "/archive", base + "/checkpoint")
+        try:
+            query.processAllAvailable()
+        finally:
+            MON.stop(query)
 
     deliver_slices(sliced, stage, source, 2, run_stretch)
     archived = read_archive(spark, base + "/archive")
