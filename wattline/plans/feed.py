@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from wattline.operators import feed as FD
 from wattline.operators import windows as W
+from wattline.operators import retention as RT
 from wattline.operators.audit import disagreements
 from wattline.plans.readings import window_spikes
 from wattline.schema import ALERT_THRESHOLD, SPIKE_THRESHOLD
@@ -120,3 +121,10 @@ def archive_audit(spark: SparkSession, folder: str) -> DataFrame:
         "window_start", "city", F.col("avg_consumption").alias("value"))
     archived = latest_revisions(spark, folder).select("window_start", "city", F.col("consumption").alias("value"))
     return disagreements(expected, archived, ["window_start", "city"])
+
+
+def archive_retention(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """The archive's windows, older ones rolled up by hour and by day; the stored table is replaced in one step."""
+    root = target or fresh_location(spark, "archive_retention")
+    replace_table(RT.roll_up(RT.single_windows(latest_revisions(spark, folder))), root)
+    return read_current(spark, root)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wattline.operators import cleaning as CL
 from wattline.operators import heartbeats as HB
@@ -12,10 +13,11 @@ from wattline.operators import records as Q
 from wattline.operators import status as ST
 from wattline.operators.dimensions import bounded_broadcast
 from wattline.operators.drift import payload_schema_drift as _drift
+from wattline.operators.recovery import recover_readings
 from wattline.operators.zones import normalize_cities as _normalize
 from wattline.plans.readings import readings, subscribed
 from wattline.session import checkpoint_root, fresh_location, session_setting, use_utc
-from wattline.sinks.tables import read_current, replace_table
+from wattline.sinks.tables import current_version, read_current, replace_table
 from wattline.sources import tables
 
 
@@ -124,3 +126,18 @@ def payload_schema_drift(spark: SparkSession, folder: str) -> DataFrame:
     checkpoint_root(spark)
     with session_setting(spark, "spark.sql.variant.allowDuplicateKeys", "true"):
         return _drift(records)
+
+
+def quarantine_recovery(spark: SparkSession, folder: str) -> DataFrame:
+    """Records set aside by the ingest that can be repaired; they join the readings table and leave the quarantine."""
+    base = fresh_location(spark, "quarantine_recovery")
+    readings_root, quarantine_root = base + "/readings", base + "/quarantine"
+    quarantine = readings_ingest_quarantine(spark, folder, readings_root, quarantine_root)
+    with session_setting(spark, "spark.sql.variant.allowDuplicateKeys", "true"):
+        replace_table(recover_readings(quarantine, tables.city_zones(spark, folder)), base + "/checked")
+    checked = read_current(spark, base + "/checked")
+    recovered = checked.where("recovered").drop("raw", "recovered")
+    stored = read_current(spark, readings_root).columns
+    recovered.withColumn("corrupt", F.lit(False)).select(*stored).write.mode("append").parquet(current_version(spark, readings_root))
+    replace_table(checked.where("NOT recovered").select(*quarantine.columns), quarantine_root)
+    return recovered

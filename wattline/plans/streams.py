@@ -31,6 +31,7 @@ from wattline.streaming.dedup import drop_retries, open_sessions
 from wattline.streaming.feed_streams import alert_stream, live_city_average
 from wattline.streaming.meter_state import VALUES as METER_VALUES
 from wattline.streaming.meter_state import update_meter_state
+from wattline.streaming.peaks import judge_windows, zone_windows
 from wattline.streaming.replay import SLICE, deliver_slices, stage_slices, time_slices
 
 REPLAY_BATCHES = 24
@@ -190,6 +191,17 @@ def stream_meter_state(spark: SparkSession, folder: str) -> DataFrame:
     return read_upserted(spark, base + "/meters").select("meter_id", "event_time", "broker_time", *METER_VALUES)
 
 
+def stream_atypical_peaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Windows far above their city's last hour, told as soon as they are closed."""
+    use_utc(spark)
+    base = fresh_location(spark, "stream_atypical_peaks")
+    windows = zone_windows(parse_payloads(_record_stream(spark, folder)), tables.city_zones(spark, folder))
+    query = MON.start_stream(windows, base + "/checkpoint", judge_windows(base, **_subscriber(spark, base)), "append",
+                             trigger={"availableNow": True}, idle_batches=True)
+    _run_available(query)
+    return read_archive(spark, base + "/peaks").drop("batch_id")
+
+
 def json_file_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """The monitor fed from landed JSON-lines files, one file per micro-batch."""
     use_utc(spark)
