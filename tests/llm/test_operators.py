@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import math
 import os
+import random
 import re
 from collections import Counter
 
@@ -97,7 +98,6 @@ def test_token_files(spark, odd_docs, no_docs):
 
     file = tokenizer("word_bpe_49k.json")
     library = Tokenizer.from_file(file)
-    library.encode_special_tokens = True
     folder = fresh_location(spark, "token-test")
     token_files.write_tokens(odd_docs, folder, file, 2)
     rows = sorted(token_files.read_tokens(spark, folder).collect(), key=lambda r: r["start"])
@@ -112,6 +112,22 @@ def test_token_files(spark, odd_docs, no_docs):
     assert token_files.read_tokens(spark, empty).count() == 0
 
 
+def test_token_ids_are_the_library_s():
+    from tokenizers import Tokenizer
+
+    file, rng = tokenizer("word_bpe_49k.json"), random.Random(11)
+    library, encoder = Tokenizer.from_file(file), token_files._Encoder(file)
+    bits = ["İ.", "İ", "I", "ß", "é", "e\u0301", "\u0301", ".", ",", "'s", "'S", "’", " ", " ", "\t", "\n", "\x01", "\x0b", "\u00a0", "\u2028", "\x1c", "\x85",
+            "<|endoftext|>", "<|ENDOFTEXT|>", "<|startoftext|>.", "<|", "ABC", "Don't.", "12.", "3", "漢字", "😀", "ς", "Σ", "K", "ﬁ", "a.", "Word,", "-", "\x00"]
+    texts = ["".join(rng.choices(bits, k=rng.randint(0, 12))) for _ in range(4000)]
+    texts += ["".join(chr(rng.choice([rng.randint(1, 0x2FF), rng.randint(1, 0xD7FF), rng.randint(32, 126)])) for _ in range(30)) for _ in range(2000)]
+    for run in text_runs(pa.array(texts), 5000):
+        ids, bounds = encoder.encode(run, 2)
+        for k in range(len(bounds) - 1):
+            text = texts[run.first + k]
+            assert ids[bounds[k]:bounds[k + 1]].tolist() == library.encode(text, add_special_tokens=False).ids + [2], repr(text)
+
+
 def test_languages(spark, sf01, odd_docs, no_docs):
     found = queries.document_languages(spark, sf01).filter("held_out").join(spark.read.parquet(f"{sf01}/documents.parquet"), "doc_id")
     assert found.agg(F.avg((F.col("lang") == F.col("lang_pred")).cast("int"))).first()[0] > 0.95

@@ -12,7 +12,7 @@ table lookup and never parses the data byte by byte.
 from __future__ import annotations
 
 import os
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -21,10 +21,12 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from wattline.llm.text_arrays import Run, Spans, hashes, owners, text_runs, words
 from wattline.sinks import fs
 
-#: Words whose ids a Python worker remembers.
-REMEMBERED_WORDS = 500_000
+#: Words whose ids a Python worker remembers (about 40 bytes each), and bytes of text that it encodes at a time.
+REMEMBERED_WORDS, TOKEN_RUN_BYTES = 3_000_000, 1 << 21
+SLOTS = 1 << 23
 
 #: For each control byte the number of data bytes of its four values.
 LENGTHS = (np.arange(256)[:, None] >> np.arange(0, 8, 2) & 3).astype(np.int64) + 1
@@ -54,68 +56,132 @@ def unpack(control: bytes, data: bytes, count: int) -> np.ndarray:
 
 #: Stands between words that are encoded together; a control character is a token of its own.
 _MARK = "\x01"
+_LOWER = np.arange(256, dtype=np.uint8)
+_LOWER[65:91] += 32
+_LETTER = np.zeros(256, bool)
+_LETTER[97:123] = True
+
+
+def _pieces(run: Run, data: np.ndarray) -> Spans:
+    """The words of a run, a full stop or comma after an ASCII letter apart, as the tokenizer splits it off anyway."""
+    found = words(run)
+    last = data[np.maximum(found.ends - 1, 0)]
+    cut = np.flatnonzero(((last == 0x2E) | (last == 0x2C)) & (found.ends - found.starts > 1) & _LETTER[data[found.ends - 2]])
+    marks = found.ends[cut] - 1
+    starts = np.insert(found.starts, cut + 1, marks)
+    ends = found.ends.copy()
+    ends[cut] -= 1
+    return Spans(starts, np.insert(ends, cut + 1, marks + 1), found.owner + np.searchsorted(cut, found.owner))
+
+
+class _Encoder:
+    """Ids of texts from a lower-casing tokenizer that splits at white space and punctuation.
+
+    Text repeats few words very often.  Each word goes through the tokenizer
+    once and gets a number.  Numbers are found by the word's 64-bit hash: they
+    stand in the slot that its lower bits name, or the next free one.
+    """
 
-
-def _stem(word: str) -> str:
-    """The word without case and without a full stop or comma that the tokenizer splits off anyway."""
-    if word.isascii():
-        word = word.lower()
-    return word[:-1] if word[-1:] in (".", ",") and word[:-1].isalpha() else word
+    def __init__(self, tokenizer_file: str):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        from tokenizers import Tokenizer
+
+        self.tokenizer = Tokenizer.from_file(tokenizer_file)
+        found = self.tokenizer.encode(_MARK, add_special_tokens=False).ids
+        assert len(found) == 1, "the mark between words must be one token"
+        self.mark = found[0]
+        self.forget()
+
+    def forget(self) -> None:
+        self.slots = np.full(SLOTS, -1, np.int32)
+        self.keys, self.places, self.sizes = np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
+        self.ids, self.filled = np.zeros(1 << 16, "<u4"), 0
+
+    def _numbers(self, keys: np.ndarray) -> np.ndarray:
+        """The numbers of words, -1 for new ones."""
+        slot = (keys & np.uint64(SLOTS - 1)).astype(np.int64)
+        found = self.slots[slot]
+        if not len(self.keys):
+            return found
+        left = np.flatnonzero((self.keys[found] != keys) & (found >= 0))
+        while len(left):
+            slot[left] = (slot[left] + 1) % SLOTS
+            found[left] = self.slots[slot[left]]
+            left = left[(self.keys[found[left]] != keys[left]) & (found[left] >= 0)]
+        return found
+
+    def _number(self, keys: np.ndarray) -> None:
+        """Give the next numbers to new words."""
+        slot, numbers = (keys & np.uint64(SLOTS - 1)).astype(np.int64), len(self.keys) + np.arange(len(keys), dtype=np.int32)
+        while len(slot):
+            free = self.slots[slot] < 0
+            self.slots[slot[free]] = numbers[free]
+            left = self.slots[slot] != numbers
+            slot, numbers = (slot[left] + 1) % SLOTS, numbers[left]
+
+    def _encoded(self, new: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of words one after the other, and how many each has; many words go through the tokenizer as one text."""
+        texts = [f" {_MARK} ".join(new[k:k + 1000]) for k in range(0, len(new), 1000)]
+        ids = [np.array([*found.ids, self.mark], "<u4") for found in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        ids = np.concatenate(ids)
+        ends = np.flatnonzero(ids == self.mark)
+        return ids[ids != self.mark], np.diff(ends, prepend=-1) - 1
+
+    def _learn(self, keys: np.ndarray, new: list[str]) -> None:
+        odd = [k for k, word in enumerate(new) if _MARK in word]
+        ids, sizes = self._encoded(["" if _MARK in word else word for word in new] if odd else new)
+        for k in odd:
+            own = self.tokenizer.encode(new[k], add_special_tokens=False).ids
+            ids, sizes[k] = np.insert(ids, sizes[:k].sum(), own), len(own)
+        places = self.filled + np.cumsum(sizes) - sizes
+        if self.filled + len(ids) > len(self.ids):
+            self.ids = np.concatenate([self.ids, np.zeros(max(len(self.ids), len(ids)), "<u4")])
+        self.ids[self.filled:self.filled + len(ids)] = ids
+        self.filled += len(ids)
+        self._number(keys)
+        self.keys, self.places, self.sizes = (np.concatenate(x) for x in (
+            (self.keys, keys), (self.places, places), (self.sizes, sizes)))
+
+    def encode(self, run: Run, end_id: int) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts of a run, each with the end id, and their bounds."""
+        # Special tokens such as <|endoftext|> count only in this very spelling, so case stays where one may stand.
+        data = run.bytes if b"<|" in run.bytes.tobytes() else _LOWER[run.bytes]
+        found = _pieces(run, data)
+        keys = hashes(data, found)
+        if len(self.keys) > REMEMBERED_WORDS:
+            self.forget()
+        at = self._numbers(keys)
+        new = np.flatnonzero(at < 0)
+        if len(new):
+            fresh, first, which = np.unique(keys[new], return_index=True, return_inverse=True)
+            at[new] = len(self.keys) + which
+            text = data.tobytes()
+            spots = zip(found.starts[new[first]].tolist(), found.ends[new[first]].tolist())
+            self._learn(fresh, [text[a:b].decode() for a, b in spots])
+        sizes = self.sizes[at]
+        before = np.concatenate([[0], np.cumsum(sizes)])
+        ids = self.ids[np.repeat(self.places[at] - before[:-1], sizes) + np.arange(before[-1])]
+        bounds = before[found.owner] + np.arange(len(run.bounds))
+        out = np.full(bounds[-1], end_id, "<u4")
+        out[np.arange(len(ids)) + owners(before[found.owner])] = ids
+        return out, bounds
 
 
 @lru_cache(maxsize=1)
-def _encoder(tokenizer_file: str) -> Callable[[list[str]], list[bytes]]:
-    """Ids of texts as little-endian 32-bit integers, for a lower-casing tokenizer that splits at spaces and punctuation.
-
-    Text repeats few words very often, so each word goes through the tokenizer
-    once and is remembered.
-    """
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    from tokenizers import Tokenizer
-
-    tokenizer = Tokenizer.from_file(tokenizer_file)
-    tokenizer.encode_special_tokens = True
-    known: dict[str, bytes] = {}
-    mark = np.array(tokenizer.encode(_MARK, add_special_tokens=False).ids, "<u4").tobytes()
-    assert len(mark) == 4, "the mark between words must be one token"
-
-    def learn(words: list[str]) -> None:
-        """Remember new words; many go through the tokenizer as one text, with a mark between them."""
-        plain = [word for word in words if _MARK not in word]
-        joined = [f" {_MARK} ".join(plain[k:k + 1000]) for k in range(0, len(plain), 1000)]
-        for k, found in enumerate(tokenizer.encode_batch_fast(joined, add_special_tokens=False)):
-            ids = np.array(found.ids, "<u4")
-            cuts = np.flatnonzero(ids == np.frombuffer(mark, "<u4")[0]) * 4
-            data = ids.tobytes()
-            starts, ends = [0, *(cuts + 4).tolist()], [*cuts.tolist(), len(data)]
-            known.update(zip(plain[k * 1000:(k + 1) * 1000], map(data.__getitem__, map(slice, starts, ends)), strict=True))
-        for word in set(words).difference(plain):
-            known[word] = np.array(tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
-
-    def encode(texts: list[str]) -> list[bytes]:
-        if len(known) > REMEMBERED_WORDS:
-            known.clear()
-        split = [text.replace("\n", " ").split(" ") for text in texts]
-        new = set().union(*split) - known.keys()
-        stems = {word: _stem(word) for word in new}
-        learn(list(set(stems.values()) - known.keys() | ({".", ","} - known.keys())))
-        for word, stem in stems.items():
-            known[word] = known[stem] if len(stem) == len(word) else known[stem] + known[word[-1]]
-        return [b"".join(map(known.__getitem__, words)) for words in split]
-
-    return encode
+def _encoder(tokenizer_file: str) -> _Encoder:
+    return _Encoder(tokenizer_file)
 
 
 def encode_texts(docs: DataFrame, tokenizer_file: str, end_id: int) -> DataFrame:
     """``doc_id`` and ``ids``, the token ids of ``text`` and the end id as little-endian unsigned 32-bit integers."""
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoded, end = _encoder(tokenizer_file), np.array([end_id], "<u4").tobytes()
+        encoder = _encoder(tokenizer_file)
         for batch in batches:
-            for start in range(0, len(batch), 256):
-                part = batch.slice(start, 256)
-                ids = [found + end for found in encoded([text or "" for text in part.column(1).to_pylist()])]
-                yield pa.RecordBatch.from_arrays([part.column(0), pa.array(ids, pa.binary())], ["doc_id", "ids"])
+            for run in text_runs(batch.column(1), TOKEN_RUN_BYTES):
+                ids, bounds = encoder.encode(run, end_id)
+                column = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(bounds) - 1, [None, pa.py_buffer(bounds * 4), pa.py_buffer(ids)])
+                yield pa.RecordBatch.from_arrays([batch.column(0).slice(run.first, len(column)), column.cast(pa.binary())], ["doc_id", "ids"])
 
     return docs.select("doc_id", "text").mapInArrow(encode, "doc_id long, ids binary")
 
