@@ -1,13 +1,18 @@
-"""Interpolated word n-gram language model.
-
-The probability of a word mixes its shares after contexts of every length, the
-longer ones counting for more where their context is frequent.  All words of a
-text are looked up and mixed at once, so scoring a text needs nothing but the
-counts of its own n-grams.  So the model is never loaded as a whole: documents
-are read in blocks, each block asks for the counts of the n-grams it holds,
-and the tasks that own those n-grams answer with the totals of all blocks.
-N-grams travel as sorted arrays of 64-bit hashes, added up within a block
-first, so a word that makes up a third of the corpus is one entry a block.
+"""Word n-gram language model as a weighted backoff automaton.
+
+The states are the contexts seen in training.  A word seen after a context has
+an arc with its smoothed probability, which leads to the longest context seen
+that the word completes.  Where a state has no arc for a word, its failure arc
+leads to the context without its oldest word, at the cost of a backoff weight.
+Texts are read from left to right; each carries its state and adds up the
+logarithms on its way.
+
+The automaton is never loaded as a whole: documents are read in blocks, each
+block asks for the counts of the n-grams it holds, and the tasks that own those
+n-grams answer with the totals of all blocks.  A block then builds the states
+and arcs that its texts can meet.  N-grams travel as sorted arrays of 64-bit
+hashes, added up within a block first, so a word that makes up a third of the
+corpus is one entry a block.
 """
 
 from __future__ import annotations
@@ -21,9 +26,11 @@ from pyspark.sql import functions as F
 
 from wattline.llm.text_arrays import hashes, mix, text_runs, words
 
-#: Highest n-gram length, and documents that ask for their counts together.
+#: Highest n-gram length, and about how many documents or bytes of text ask for their counts together.
 ORDER = 2
-BLOCK_DOCUMENTS = 4096
+BLOCK_DOCUMENTS, BLOCK_BYTES = 4096, 1 << 25
+#: Words of a text that are read one after the other; longer texts are cut.
+SEGMENT = 1024
 #: Share of the longer n-gram in a mixed probability once its context is frequent, and the context count at half of that.
 LONGER_SHARE, HALF_COUNT = 0.5, 1.0
 
@@ -129,6 +136,83 @@ def vocabulary(training: DataFrame, parts: int) -> tuple[int, int, int]:
     return total[0] or 0, total[1] or 0, total[2] or 0
 
 
+class Automaton:
+    """States, arcs and failure arcs for the texts of a block.
+
+    A state is the place of its context among the block's n-grams.  After those
+    come the contexts before the first word of a text, by length, and the root,
+    which has no context and an arc for every word.
+    """
+
+    def __init__(self, which: np.ndarray, bounds: np.ndarray, counts: np.ndarray, texts: int, chance: np.ndarray):
+        """``which``: the n-gram of each length that ends at each token; ``counts`` of these n-grams in
+        training, ``texts``: training texts, ``chance``: of each token without context."""
+        order, size = which.shape
+        self.root = len(counts) + order - 1
+        self.counts = np.concatenate([counts, np.full(order - 1, texts), [0]]).astype(np.float64)
+        self.failure, self.backoff = np.full(self.root + 1, self.root), np.zeros(self.root + 1)
+        self.words = which[0]
+        self.contexts = [np.full(size, self.root)]
+        known = np.where(counts[which[0]] > 0, which[0], self.root)
+        codes, weights, targets = [self._code(self.root, which[0])], [chance], [known if order > 1 else np.full(size, self.root)]
+        for length in range(1, order):
+            context = np.roll(which[length - 1], 1)
+            context[bounds[:-1]] = len(counts) + length - 1
+            seen = self.counts[context]
+            share = LONGER_SHARE * seen / (seen + HALF_COUNT)
+            chance = share * counts[which[length]] / np.maximum(seen, 1) + (1 - share) * chance
+            self.failure[context], self.backoff[context] = self.contexts[-1], np.log10(1 - share)
+            self.contexts.append(context)
+            arcs = np.flatnonzero(counts[which[length]] > 0)
+            codes.append(self._code(context[arcs], which[0][arcs]))
+            weights.append(chance[arcs])
+            targets.append(which[min(length + 1, order - 1) - 1][arcs])
+        self.codes, first = np.unique(np.concatenate(codes), return_index=True)
+        self.weights, self.targets = np.log10(np.concatenate(weights)[first]), np.concatenate(targets)[first]
+
+    def _code(self, state: np.ndarray | int, word: np.ndarray) -> np.ndarray:
+        return np.int64(self.root + 1) * word + state
+
+    def start(self, tokens: np.ndarray) -> np.ndarray:
+        """The state in which each token is read: the longest context before it that training has."""
+        state = np.full(len(tokens), self.root)
+        for context in self.contexts[1:]:
+            state = np.where(self.counts[context[tokens]] > 0, context[tokens], state)
+        return state
+
+    def read(self, state: np.ndarray, word: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The next states and the log10 probabilities of one word for each state."""
+        score, state, left = np.zeros(len(state)), state.copy(), np.arange(len(state))
+        arc = np.zeros(len(state), np.int64)
+        while len(left):
+            code = self._code(state[left], word[left])
+            arc[left] = np.minimum(np.searchsorted(self.codes, code), len(self.codes) - 1)
+            left = left[self.codes[arc[left]] != code]
+            score[left] += self.backoff[state[left]]
+            state[left] = self.failure[state[left]]
+        return self.targets[arc], score + self.weights[arc]
+
+    def score(self, bounds: np.ndarray) -> np.ndarray:
+        """The log10 probability of each text.
+
+        All texts step together.  A state depends on the last words only, so a
+        long text is cut into segments, each from the state that the words
+        before it lead to.
+        """
+        pieces = -(-np.diff(bounds) // SEGMENT)
+        text = np.repeat(np.arange(len(pieces)), pieces)
+        starts = bounds[text] + (np.arange(len(text)) - np.repeat(np.cumsum(pieces) - pieces, pieces)) * SEGMENT
+        sizes = np.minimum(bounds[text + 1] - starts, SEGMENT)
+        order = np.argsort(-sizes, kind="stable")
+        starts, sizes, text = starts[order], sizes[order], text[order]
+        state, total = self.start(starts), np.zeros(len(starts))
+        for step in range(sizes[0] if len(sizes) else 0):
+            active = int(np.searchsorted(-sizes, -step, "left"))
+            state, score = self.read(state[:active], self.words[starts[:active] + step])
+            total[:active] += score
+        return np.bincount(text, weights=total, minlength=len(pieces))
+
+
 def score_documents(docs: DataFrame, order: int = ORDER) -> DataFrame:
     """Learn from the rows of ``docs`` whose ``training`` is true and score all of them.
 
@@ -140,7 +224,8 @@ def score_documents(docs: DataFrame, order: int = ORDER) -> DataFrame:
     token has the same probability.  Repeated rows are scored each.
     """
     docs = docs.select("doc_id", "text", F.coalesce("training", F.lit(False)).alias("training"))
-    blocks = max(1, -(-docs.count() // BLOCK_DOCUMENTS))
+    size = docs.agg(F.count(F.lit(1)), F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()
+    blocks = max(1, -(-size[0] // BLOCK_DOCUMENTS), -(-size[1] // BLOCK_BYTES))
     parts = -(-blocks // 2)
     total, different, texts = vocabulary(docs.filter("training"), parts)
     docs = docs.withColumn("block", F.pmod(F.xxhash64("doc_id", F.length("text")), F.lit(blocks)).cast("int"))
@@ -158,19 +243,13 @@ def score_documents(docs: DataFrame, order: int = ORDER) -> DataFrame:
     def traverse(block: pa.Table, answers: pa.Table) -> pa.Table:
         if not len(block):
             return pa.table({name: pa.array([], kind) for name, kind in schema})
-        _, which, values, bounds = _block_keys(block, order)
-        counts = np.concatenate([_unpack(x) for x in answers.sort_by("part")["counts"].to_pylist()])[which].astype(np.float64)
-        first = np.zeros(len(values), bool)
-        first[bounds[:-1]] = True
-        chance = (counts[0] + 0.5) / (total + 0.5 * (different + 1))
-        base = np.log10(chance)
-        for length in range(1, order):
-            # The context of a token is the n-gram that ended at the token before it; every text starts in the same one.
-            context = np.where(first, texts, np.roll(counts[length - 1], 1))
-            share = LONGER_SHARE * context / (context + HALF_COUNT)
-            chance = share * counts[length] / np.maximum(context, 1) + (1 - share) * chance
-        sums = [np.add.reduceat(x, bounds[:-1]) for x in (counts[0] > 0, base, np.log10(chance))]
-        return pa.table([block["doc_id"], np.diff(bounds), sums[0].astype(np.int64), np.full(len(block), total), sums[1], sums[2]],
+        _, which, _, bounds = _block_keys(block, order)
+        counts = np.concatenate([_unpack(x) for x in answers.sort_by("part")["counts"].to_pylist()]).astype(np.float64)
+        single = counts[which[0]]
+        chance = (single + 0.5) / (total + 0.5 * (different + 1))
+        known, base = (np.add.reduceat(x, bounds[:-1]) for x in (single > 0, np.log10(chance)))
+        score = Automaton(which, bounds, counts, texts, chance).score(bounds)
+        return pa.table([block["doc_id"], np.diff(bounds), known.astype(np.int64), np.full(len(block), total), base, score],
                         [name for name, _ in schema])
 
     schema = [("doc_id", pa.int64()), ("n_tokens", pa.int64()), ("n_known", pa.int64()), ("train_tokens", pa.int64()),
