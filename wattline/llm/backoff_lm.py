@@ -28,7 +28,7 @@ from wattline.llm.text_arrays import hashes, mix, text_runs, words
 
 #: Highest n-gram length, and about how many documents or bytes of text ask for their counts together.
 ORDER = 2
-BLOCK_DOCUMENTS, BLOCK_BYTES = 4096, 1 << 25
+BLOCK_DOCUMENTS, BLOCK_BYTES = 3072, 3 << 23
 #: Words of a text that are read one after the other; longer texts are cut.
 SEGMENT = 1024
 #: Share of the longer n-gram in a mixed probability once its context is frequent, and the context count at half of that.
@@ -69,7 +69,7 @@ def _block_keys(block: pa.Table, order: int) -> tuple[np.ndarray, np.ndarray, np
     """The block's different n-grams in ascending order, which of them ends at each token, the tokens and their bounds."""
     values, bounds = tokens(block["text"].combine_chunks())
     keys, which = np.unique(np.concatenate(ngrams(values, bounds, order)), return_inverse=True)
-    return keys, which.reshape(order, -1), values, bounds
+    return keys, which.reshape(order, -1).astype(np.int32), values, bounds
 
 
 def _pieces(keys: np.ndarray, parts: int) -> Iterator[tuple[int, slice]]:
@@ -152,9 +152,10 @@ class Automaton:
         self.counts = np.concatenate([counts, np.full(order - 1, texts), [0]]).astype(np.float64)
         self.failure, self.backoff = np.full(self.root + 1, self.root), np.zeros(self.root + 1)
         self.words = which[0]
-        self.contexts = [np.full(size, self.root)]
-        known = np.where(counts[which[0]] > 0, which[0], self.root)
-        codes, weights, targets = [self._code(self.root, which[0])], [chance], [known if order > 1 else np.full(size, self.root)]
+        self.contexts = [np.full(size, self.root, np.int32)]
+        ends = self._ends(which[0], np.ones(len(counts), bool))
+        known = np.where((counts[which[0][ends]] > 0) & (order > 1), which[0][ends], self.root)
+        codes, weights, targets = [self._code(self.root, which[0][ends])], [chance[ends]], [known]
         for length in range(1, order):
             context = np.roll(which[length - 1], 1)
             context[bounds[:-1]] = len(counts) + length - 1
@@ -163,15 +164,23 @@ class Automaton:
             chance = share * counts[which[length]] / np.maximum(seen, 1) + (1 - share) * chance
             self.failure[context], self.backoff[context] = self.contexts[-1], np.log10(1 - share)
             self.contexts.append(context)
-            arcs = np.flatnonzero(counts[which[length]] > 0)
+            arcs = self._ends(which[length], counts > 0)
             codes.append(self._code(context[arcs], which[0][arcs]))
             weights.append(chance[arcs])
             targets.append(which[min(length + 1, order - 1) - 1][arcs])
-        self.codes, first = np.unique(np.concatenate(codes), return_index=True)
-        self.weights, self.targets = np.log10(np.concatenate(weights)[first]), np.concatenate(targets)[first]
+        codes = np.concatenate(codes)
+        order = np.argsort(codes)
+        self.codes, self.weights, self.targets = codes[order], np.log10(np.concatenate(weights)[order]), np.concatenate(targets)[order]
+
+    @staticmethod
+    def _ends(which: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+        """One token at which each wanted n-gram ends."""
+        places = np.full(len(wanted), -1, np.int32)
+        places[which] = np.arange(len(which), dtype=np.int32)
+        return places[(places >= 0) & wanted]
 
     def _code(self, state: np.ndarray | int, word: np.ndarray) -> np.ndarray:
-        return np.int64(self.root + 1) * word + state
+        return (self.root + 1) * word.astype(np.int64) + state
 
     def start(self, tokens: np.ndarray) -> np.ndarray:
         """The state in which each token is read: the longest context before it that training has."""
