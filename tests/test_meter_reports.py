@@ -17,8 +17,9 @@ from wattline.operators.audit import disagreements
 from wattline.operators.cleaning import clean_readings, rejected_readings, repair_readings
 from wattline.operators.demand import daily_peak_demand, spike_attribution
 from wattline.operators.drift import payload_schema_drift
+from wattline.operators.neighbours import neighbour_comparison
 from wattline.operators.status import with_last_status
-from wattline.session import session_setting
+from wattline.session import checkpoint_root, session_setting
 from wattline.sinks import upsert as U
 from wattline.streaming.meter_state import latest_readings, update_meter_state
 
@@ -147,3 +148,19 @@ def test_a_failed_batch_leaves_the_old_table(spark, tmp_path, monkeypatch):
 
 def test_latest_readings_of_an_empty_batch(spark, state_readings):
     assert latest_readings(spark.createDataFrame([], state_readings[1])).count() == 0
+
+
+def test_neighbours_equal_all_pairs(spark):
+    rng = random.Random(12)
+    # One building with 40 meters, a crowded street, scattered farms, a far one, a small town and a lone meter.
+    places = [("A", 500, 500)] * 40 + [("A", rng.randint(0, 60), rng.randint(0, 6)) for _ in range(150)]
+    places += [("A", rng.randint(-9000, 9000), rng.randint(-9000, 9000)) for _ in range(60)] + [("A", 90_000, -70_000)]
+    places += [("B", k, -k) for k in range(4)] + [("C", 0, 0)]
+    sites = [(f"m{k}", city, rng.choice([1.0, 2.5, 4.0]), x, y) for k, (city, x, y) in enumerate(places)]
+    checkpoint_root(spark)
+    frame = spark.createDataFrame(sites, "meter_id string, city string, avg_kwh double, x long, y long")
+    got = {r.meter_id: (r.neighbours, r.neighbour_kwh) for r in neighbour_comparison(frame).collect()}
+    assert len(got) == len(sites) and neighbour_comparison(frame.limit(0)).count() == 0
+    for meter, city, _, x, y in sites:
+        near = sorted(((x - b) ** 2 + (y - c) ** 2, m, kwh) for m, town, kwh, b, c in sites if town == city and m != meter)[:10]
+        assert got[meter] == ([m for _, m, _ in near], sum(n[2] for n in near) / len(near) if near else None)
