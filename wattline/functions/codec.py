@@ -10,7 +10,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from wattline.schema import CORRUPT_COLUMN, READING_SCHEMA, TOPIC_PREFIX
+from wattline.schema import CORRUPT_COLUMN, TOPIC_PREFIX
 
 # Accepted event-time text: 'yyyy-MM-dd HH:mm:ss', or ISO-8601 with a 'T',
 # an optional fraction and an optional 'Z' or +hh:mm / -hh:mm offset.
