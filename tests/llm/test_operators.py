@@ -13,6 +13,7 @@ from collections import Counter
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -20,6 +21,7 @@ from wattline.llm import backoff_lm, chat_tree, curriculum, language_codes, merg
 from wattline.llm import quality_ratio, rare_windows, token_files
 from wattline.llm.text_arrays import RUN_BYTES, text_runs
 from wattline.session import fresh_location
+from wattline.sinks.fs import files_under
 
 LONG = " ".join(f"w{k % 997} x{k}" for k in range(9000))
 ODD = [None, "", " ", "a", "one two\tthree", "one two three one two three four", "line\nline\n\n line\nline", "É ça — 漢字 😀 #$|",
@@ -65,6 +67,18 @@ def test_chat_tree_round_trip(spark):
     assert chat_tree.pack_conversations(rows.limit(0), file).count() == 0
 
 
+def test_written_sequences_are_read_in_small_groups(spark):
+    rows = spark.range(300).select(F.col("id").alias("conv_id"), F.lit(0).alias("turn"), F.lit("user").alias("role"), F.col("id").cast("string").alias("text"))
+    packed = chat_tree.pack_conversations(rows.coalesce(1), tokenizer("byte_bpe_50k.json"))
+    folder = fresh_location(spark, "sequences")
+    chat_tree.write_sequences(packed.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.lit(150)))).drop("_copy").coalesce(1), folder)
+    part, = files_under(spark, folder, ".parquet")
+    written = pq.ParquetFile(part.removeprefix("file:")).metadata
+    assert written.num_rows == 150
+    assert max(written.row_group(k).num_rows for k in range(written.num_row_groups)) <= chat_tree.ROW_GROUP_SEQUENCES
+    assert chat_tree.read_conversations(spark.read.parquet(folder), tokenizer("byte_bpe_50k.json")).count() == 150 * 300
+
+
 def word_rules(text):
     words, seen, again = WORD.findall(text or ""), set(), 0
     triples, covered = Counter(zip(words, words[1:], words[2:])), set()

@@ -25,6 +25,9 @@ from pyspark.sql import functions as F
 #: A sequence is closed at this many tokens or conversations; the next one repeats the shared turns it needs.
 SEQUENCE_TOKENS, SEQUENCE_CONVERSATIONS = 16_384, 4_096
 
+#: Sequences in a Parquet row group.  Spark reads up to 4,096 rows of a group at once, and sequences are long.
+ROW_GROUP_SEQUENCES = 64
+
 START, TEXT, END = "<|start|>", "<|text|>", "<|end|>"
 _CONTROL = r"(?=\||/?s>|/?INST\])"
 _PLAIN = re.compile(r"([<\[])(\\*)" + _CONTROL)
@@ -136,6 +139,11 @@ def pack_conversations(rows: DataFrame, tokenizer_file: str) -> DataFrame:
     return ordered.select("conv_id", "turns", "path").mapInArrow(pack, SEQUENCES)
 
 
+def write_sequences(sequences: DataFrame, folder: str) -> None:
+    """Write training sequences as Parquet, in row groups that a task can read whatever the size of the files."""
+    sequences.write.option("parquet.block.row.count.limit", ROW_GROUP_SEQUENCES).parquet(folder)
+
+
 def read_conversations(sequences: DataFrame, tokenizer_file: str) -> DataFrame:
     """The conversations in training sequences, each read through its own attention intervals.
 
