@@ -9,6 +9,7 @@ import datetime as dt
 import json
 import random
 from collections import defaultdict
+from statistics import median
 
 import pytest
 from pyspark.sql import functions as F
@@ -17,6 +18,7 @@ from wattline.operators.audit import disagreements
 from wattline.operators.cleaning import clean_readings, rejected_readings, repair_readings
 from wattline.operators.demand import daily_peak_demand, spike_attribution
 from wattline.operators.drift import payload_schema_drift
+from wattline.operators.meters import meter_anomaly_scores
 from wattline.operators.neighbours import neighbour_comparison
 from wattline.operators.status import with_last_status
 from wattline.session import checkpoint_root, session_setting
@@ -164,3 +166,21 @@ def test_neighbours_equal_all_pairs(spark):
     for meter, city, _, x, y in sites:
         near = sorted(((x - b) ** 2 + (y - c) ** 2, m, kwh) for m, town, kwh, b, c in sites if town == city and m != meter)[:10]
         assert got[meter] == ([m for _, m, _ in near], sum(n[2] for n in near) / len(near) if near else None)
+
+
+def test_anomalies_are_found_without_broadcasts(spark):
+    rng = random.Random(8)
+    rows = [(0, k, rng.choice("abc"), START, rng.choice([0.0, 1.0, 1.5, 2.0, 2.5, 40.0, -30.0])) for k in range(400)]
+    rows += [(0, 400 + k, "steady", START, x) for k, x in enumerate([1.0, 1.0, 1.0, 9.0])] + [(0, 500, None, START, 99.0), (0, 501, "a", None, None)]
+    rows += rows[:9]
+    readings = spark.createDataFrame(rows, "kafka_partition int, kafka_offset long, meter_id string, event_time timestamp, consumption_kwh double")
+    found = meter_anomaly_scores(readings)
+    got = sorted((r.kafka_offset, r.med, round(r.score, 9)) for r in found.collect())
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
+    expected = []
+    for meter in "abc":
+        own = [(r[1], r[4]) for r in rows if r[2] == meter and r[4] is not None]
+        med = median(x for _, x in own)
+        scale = 1.4826 * median(abs(x - med) for _, x in own)
+        expected += [(k, med, round((x - med) / scale, 9)) for k, x in own if abs(x - med) > 3.5 * scale]
+    assert expected and got == sorted(expected)
