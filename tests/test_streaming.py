@@ -19,6 +19,7 @@ from wattline.operators.windows import window_averages, with_watermark
 from wattline.plans import readings as RP
 from wattline.plans import streams as S
 from wattline.schema import DEFAULT_TOPICS, RECORD_SCHEMA
+from wattline.session import WAREHOUSE_CONF, session_setting
 from wattline.sinks.archive import read_archive, write_batch
 from wattline.sinks.push import capture_lines
 from wattline.sources import tables
@@ -318,3 +319,19 @@ def test_reapplying_a_batch_changes_nothing(spark):
     assert rows_of([tuple(r) for r in read_table(spark, base).collect()]) == want
     got = {(r.window_start.day, r.city, r.last_batch, r.avg_consumption) for r in read_table(spark, base).collect()}
     assert got == {(1, None, 1, 1.0), (1, "A", 1, 3.0), (2, "A", 0, 5.0)}
+
+
+def test_replays_keep_state_in_no_more_parts_than_cores(spark):
+    # Made-up readings, one for each hour of a day.
+    start = dt.datetime(2025, 6, 2)
+    rows = [(DEFAULT_TOPICS[0], 0, h, start + dt.timedelta(hours=h), None,
+             f'{{"timestamp": "2025-06-02T{h:02d}:00:00Z", "meter_id": "1", "city": "A", "consumption_kWh": 9.5, "location": {{"lat": 1.0, "lon": 2.0}}}}'.encode())
+            for h in range(24)]
+    folder = scratch()
+    spark.createDataFrame(rows, RECORD_SCHEMA).write.parquet(folder + "/meter_records.parquet")
+    with session_setting(spark, WAREHOUSE_CONF, folder + "/out"), session_setting(spark, "spark.sql.shuffle.partitions", "40"):
+        batches = S.end_to_end_latency(spark, folder).collect()
+    assert sorted(r.batch_id for r in batches) == list(range(24))
+    assert sum(r.n_lines for r in batches) == 24
+    parts = glob.glob(folder + "/out/end_to_end_latency/*/checkpoint/state/0/[0-9]*")
+    assert len(parts) == spark.sparkContext.defaultParallelism
